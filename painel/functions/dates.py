@@ -17,7 +17,7 @@ def parse_day_first(c: Column | str) -> Column:
     """``'1/3/2011'`` and ``'01/03/2011'`` to 2011-03-01. Impossible days (``31/02/2019``),
     other layouts (``2019-05-03``) and blanks give NULL."""
     c = _col(c)
-    return F.when(c.rlike(DAY_FIRST_SHAPE), F.try_to_date(c, F.lit("d/M/yyyy")))
+    return F.when(c.rlike(DAY_FIRST_SHAPE), F.try_to_date(c, "d/M/yyyy"))
 
 
 def date_status(c: Column | str) -> Column:

@@ -124,9 +124,11 @@ def approx_median(df: DataFrame, value: str, by: list[str], accuracy: int = 1000
     )
 
 
-def fit_columns(x: str, y: str, min_rows: int = 2, r_min_rows: int | None = None) -> dict[str, Column]:
-    """Aggregate expressions for Pearson r and the least-squares fit of ``y`` on ``x`` over
-    rows where both are present.
+def fit_columns(x: str, y: str, min_rows: int = 2, r_min_rows: int | None = None,
+                window: Window | None = None) -> dict[str, Column]:
+    """Expressions for Pearson r and the least-squares fit of ``y`` on ``x`` over rows where
+    both are present: aggregates, or window expressions over ``window`` when one is given
+    (to attach the fit to each row of a small, already aggregated table).
 
     Built from ``regr_*`` sums rather than ``corr``: ``corr`` fails on a constant column under
     ANSI mode, and means of a constant rate differ in the last bit, which would give a false r
@@ -135,12 +137,18 @@ def fit_columns(x: str, y: str, min_rows: int = 2, r_min_rows: int | None = None
     """
     r_min_rows = min_rows if r_min_rows is None else r_min_rows
     yc, xc = F.col(y), F.col(x)
-    n = F.regr_count(yc, xc)
-    sxx = F.regr_sxx(yc, xc)
-    syy = F.regr_syy(yc, xc)
-    sxy = F.regr_sxy(yc, xc)
-    const_x = F.sqrt(sxx / n) <= F.lit(CONSTANT_TOLERANCE) * F.abs(F.regr_avgx(yc, xc))
-    const_y = F.sqrt(syy / n) <= F.lit(CONSTANT_TOLERANCE) * F.abs(F.regr_avgy(yc, xc))
+
+    def over(agg: Column) -> Column:
+        return agg.over(window) if window is not None else agg
+
+    n = over(F.regr_count(yc, xc))
+    sxx = over(F.regr_sxx(yc, xc))
+    syy = over(F.regr_syy(yc, xc))
+    sxy = over(F.regr_sxy(yc, xc))
+    avgx = over(F.regr_avgx(yc, xc))
+    avgy = over(F.regr_avgy(yc, xc))
+    const_x = F.sqrt(sxx / n) <= F.lit(CONSTANT_TOLERANCE) * F.abs(avgx)
+    const_y = F.sqrt(syy / n) <= F.lit(CONSTANT_TOLERANCE) * F.abs(avgy)
     fit_ok = (n >= min_rows) & ~const_x
     r_ok = (n >= r_min_rows) & ~const_x & ~const_y
     slope = sxy / sxx
@@ -148,5 +156,5 @@ def fit_columns(x: str, y: str, min_rows: int = 2, r_min_rows: int | None = None
         "n": n.cast("long"),
         "r": F.when(r_ok, sxy / F.sqrt(sxx * syy)),
         "slope": F.when(fit_ok, slope),
-        "intercept": F.when(fit_ok, F.regr_avgy(yc, xc) - slope * F.regr_avgx(yc, xc)),
+        "intercept": F.when(fit_ok, avgy - slope * avgx),
     }

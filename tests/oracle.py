@@ -6,7 +6,6 @@ import datetime
 import glob
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -22,12 +21,8 @@ def duck_query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        if v == 0:
-            return 0.0
-        return float(f"{v:.9g}")
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
@@ -35,16 +30,31 @@ def _norm(v):
     return v
 
 
-def normalized(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _sort_key(row):
+    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got_rows, want_rows) -> None:
+    """Same multiset of rows; floats equal to a relative 1e-9."""
+    got = sorted((tuple(_norm(v) for v in r) for r in got_rows), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want_rows), key=_sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert _close(g, w), f"got {g} expected {w}"
 
 
 def assert_matches_sql(df, data_dir: str, sql: str) -> None:
-    """Same column names and the same multiset of rows (floats to 9 significant digits)."""
+    """Same column names and the same multiset of rows as the reference SQL."""
     cols, expected = duck_query(data_dir, sql)
     assert df.columns == cols, (df.columns, cols)
-    got = normalized(tuple(r) for r in df.collect())
-    want = normalized(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    assert_same_rows([tuple(r) for r in df.collect()], expected)
