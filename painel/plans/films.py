@@ -88,19 +88,17 @@ def latest_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def card_records(pages: DataFrame, site: str = SITE) -> DataFrame:
-    """Cards of the latest status-200 fetch of every listing page:
-    (page_no, url, position, title, href, rating_text)."""
+def card_records(pages: DataFrame, site: str = SITE, latest_only: bool = True) -> DataFrame:
+    """Cards of the status-200 listing fetches (only the latest fetch of each URL when
+    ``latest_only``): (page_no, url, position, title, href, rating_text)."""
     c = classified(pages, site)
-    winners = latest_fetch_keys(c.where(F.col("kind") == "listing")).where(F.col("status") == 200)
     candidates = c.where((F.col("kind") == "listing") & (F.col("status") == 200) & F.col("html").isNotNull())
     cards = extract_cards(candidates)
-    keys = c.where(F.col("kind") == "listing").select("page_id", "page_no")
-    return (
-        cards.join(winners.select("page_id", "url"), "page_id")
-        .join(keys, "page_id")
-        .select("page_no", "url", "position", "title", "href", "rating_text")
-    )
+    keys = c.where(F.col("kind") == "listing").select("page_id", "page_no", "url")
+    if latest_only:
+        winners = latest_fetch_keys(c.where(F.col("kind") == "listing")).where(F.col("status") == 200)
+        keys = keys.join(winners.select("page_id"), "page_id")
+    return cards.join(keys, "page_id").select("page_no", "url", "position", "title", "href", "rating_text")
 
 
 def detail_records(pages: DataFrame, site: str = SITE) -> DataFrame:
@@ -133,9 +131,9 @@ def reject_reason() -> F.Column:
     )
 
 
-def judged_cards(pages: DataFrame, site: str = SITE) -> DataFrame:
+def judged_cards(pages: DataFrame, site: str = SITE, latest_only: bool = True) -> DataFrame:
     """Cards with ``link``, parsed ``rating`` and ``reason`` (NULL for accepted cards)."""
-    return card_records(pages, site).select(
+    return card_records(pages, site, latest_only).select(
         "*",
         prefix_url(site, "href").alias("link"),
         to_number(decimal_comma("rating_text")).alias("rating"),
@@ -149,12 +147,15 @@ def first_genres(genres: F.Column, n: int = 3, sep: str = ", ") -> F.Column:
     return F.when(F.size(genres) > 0, joined)
 
 
-def records(pages: DataFrame, site: str = SITE) -> DataFrame:
+def records(pages: DataFrame, site: str = SITE, details: DataFrame | None = None,
+            latest_only: bool = True) -> DataFrame:
     """Accepted cards joined with the fields of their detail page (NULL when the detail page
     is missing or its latest fetch failed): (page_no, position, titulo, direcao, nota, link,
-    ano, categoria)."""
-    cards = judged_cards(pages, site).where(F.col("reason").isNull())
-    details = detail_records(pages, site).where(F.col("status") == 200).select(
+    ano, categoria). ``details`` (url, status, director, released, genres) defaults to the
+    detail pages among ``pages``."""
+    cards = judged_cards(pages, site, latest_only).where(F.col("reason").isNull())
+    details = detail_records(pages, site) if details is None else details
+    details = details.where(F.col("status") == 200).select(
         F.col("url").alias("link"), "director", "released", "genres"
     )
     return cards.join(details, "link", "left").select(

@@ -40,6 +40,7 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     stored table. ``df`` must not read ``name`` itself (use :func:`rewrite_table`)."""
     check_name(name)
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    df.sparkSession.catalog.refreshTable(name)
     return df.sparkSession.table(name)
 
 
