@@ -331,3 +331,64 @@ SELECT edit_id,
        CAST(hit AS BIGINT) AS matched
 FROM ranked
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Grouping series by the shape of their monthly paths.
+
+
+def cluster_series(monthly: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
+    """Group series of (series, mes, valor) rows by the shape of their paths with k-means.
+
+    Each series' values are standardized within the series (z-scores, so level and scale do
+    not matter) and laid out as one vector over the calendar of months present (a missing
+    month is the series mean, z = 0); MLlib's distributed k-means clusters the vectors.
+    Returns (series, cluster, months, distance), ``distance`` being the Euclidean distance of
+    the series to its cluster centre. ``k`` shrinks to the number of series when there are
+    fewer. Vectors are as long as the calendar, which is bounded by the months covered.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    per_series = Window.partitionBy("series")
+    z = monthly.withColumn(
+        "z",
+        F.coalesce(
+            (F.col("valor") - F.avg("valor").over(per_series))
+            / F.nullif(F.stddev_pop("valor").over(per_series), F.lit(0.0)),
+            F.lit(0.0),
+        ),
+    )
+    # The calendar: every month present, numbered in order (one row per month).
+    calendar = monthly.select("mes").distinct()
+    calendar = calendar.withColumn("_pos", F.row_number().over(Window.orderBy("mes")) - 1).withColumn(
+        "_len", F.count(F.lit(1)).over(Window.partitionBy())
+    )
+    vectors = z.join(F.broadcast(calendar), "mes").groupBy("series").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.first("_len").alias("_len"),
+        F.map_from_entries(F.collect_list(F.struct("_pos", "z"))).alias("_m"),
+    ).select(
+        "series", "months",
+        array_to_vector(F.transform(F.sequence(F.lit(0), F.col("_len") - 1),
+                                    lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)))).alias("features"),
+    )
+    spark = monthly.sparkSession
+    n_series = vectors.count()
+    if n_series == 0:
+        return spark.createDataFrame([], "series string, cluster int, months bigint, distance double")
+    model = KMeans(k=max(1, min(k, n_series)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    centres = spark.createDataFrame(
+        [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>"
+    )
+    assigned = model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int"))
+    squared = F.zip_with(vector_to_array("features"), "centre", lambda a, b: (a - b) * (a - b))
+    return assigned.join(F.broadcast(centres), "cluster").select(
+        "series", "cluster", "months", F.sqrt(F.aggregate(squared, F.lit(0.0), lambda acc, v: acc + v)).alias("distance"),
+    )
+
+
+def rate_series_clusters(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
+    """Cluster the accepted rate series by the shape of their standardized monthly paths."""
+    monthly, _ = monthly_means(read_table(spark, data_dir, "rate_points"))
+    return cluster_series(monthly.where(F.col("mes").isNotNull() & F.col("valor").isNotNull()), k, seed)

@@ -59,13 +59,14 @@ DETAIL = """<div class="meta-body-item meta-body-info">
 
 
 def test_listing_cards_follow_the_selectors():
-    cards = h.listing_cards(LISTING)
-    assert cards[0] == (1, "Maré Alta", "/f/1/", "4,5")
-    # An unclosed card still ends where its parent closes; entities are decoded.
-    assert cards[1][:4] == (2, "Fogo & Gelo", "/f/2/", "--")
-    # The reordered class attribute is not a card; the script's markup is text, not a card.
-    assert [c[0] for c in cards] == [1, 2, 3, 4] or len(cards) in (3, 4)
-    assert (None, None) in [(c[1], c[2]) for c in cards] or any(c[2] is None for c in cards)
+    # The script's markup is text; the div with reordered classes is not a card; unclosed
+    # elements end where an enclosing element closes; entities are decoded.
+    assert h.listing_cards(LISTING) == [
+        (1, "Maré Alta", "/f/1/", "4,5"),
+        (2, "Fogo & Gelo", "/f/2/", "--"),
+        (3, "No link", None, None),
+        (4, None, None, "3,0"),
+    ]
 
 
 def test_detail_fields_of_the_sample_page():

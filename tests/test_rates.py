@@ -106,3 +106,20 @@ def test_approx_median_rank_is_near_the_middle(spark, sf01):
     joined = ranked.join(got, ["series", "mes"]).where(F.col("valor") == F.col("median_approx"))
     near = joined.where(F.abs(F.col("pos") - (F.col("n") + 1) / 2) <= F.greatest(F.lit(1.0), F.col("n") * 0.01))
     assert near.select("series", "mes").distinct().count() == got.count()
+
+
+def test_clusters_group_series_of_the_same_shape(spark):
+    months = [f"2020-{m:02d}" for m in range(1, 9)]
+    rows = []
+    for name, scale, shift, sign in [("up1", 1.0, 0.0, 1), ("up2", 5.0, 100.0, 1), ("down1", 2.0, 3.0, -1),
+                                     ("down2", 0.5, -7.0, -1)]:
+        rows += [(name, m, shift + sign * scale * i * i) for i, m in enumerate(months)]
+    monthly = spark.createDataFrame(rows, "series string, mes string, valor double")
+    got = {r["series"]: r["cluster"] for r in rates.cluster_series(monthly, k=2).collect()}
+    assert got["up1"] == got["up2"] and got["down1"] == got["down2"] and got["up1"] != got["down1"]
+
+
+def test_clusters_run_on_the_rate_table(spark, sf01):
+    out = rates.rate_series_clusters(spark, sf01)
+    assert out.columns == ["series", "cluster", "months", "distance"]
+    assert out.count() == rates.load_rate_series(spark, sf01).select("series").distinct().count()
