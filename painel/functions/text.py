@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of the value; Spark's trim() only removes spaces.
-EDGE_WHITESPACE = r"(?U)\A\s+|\s+\z"
+# The characters with the Unicode White_Space property: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark, en quad through
+# hair space, line separator, paragraph separator, narrow no-break space, medium mathematical
+# space and ideographic space. Spark's trim() only removes the plain space.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # Runs of Unicode white space inside a value.
 WHITESPACE_RUN = r"(?U)\s+"
 
@@ -17,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove all Unicode white space (spaces, tabs, line breaks, no-break spaces) at both ends."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def collapse_spaces(c: Column | str) -> Column:

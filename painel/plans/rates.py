@@ -52,20 +52,19 @@ def monthly_means(points: DataFrame, reject_bad_series: bool = True) -> tuple[Da
     """
     v = validated_points(points).withColumn("_invalid", F.col("status") == "invalid")
     grouped = v.groupBy("series", "mes", "_invalid").agg(
-        F.avg("valor").alias("valor"),
-        F.count(F.lit(1)).alias("n_obs"),
-        F.min("data").alias("_example"),
+        F.avg("valor").alias("valor"), F.count(F.lit(1)).alias("n_obs")
     )
-    bad = grouped.where(F.col("_invalid"))
-    rejects = bad.groupBy("series").agg(
-        F.sum("n_obs").alias("invalid_dates"), F.min("_example").alias("example")
+    # Invalid dates are rare: the reject report reads only those rows.
+    rejects = v.where(F.col("_invalid")).groupBy("series").agg(
+        F.count(F.lit(1)).alias("invalid_dates"), F.min("data").alias("example")
     )
     good = grouped.where(~F.col("_invalid"))
     if reject_bad_series:
+        # One row per (series, month) here, so a window per series is small.
         flagged = Window.partitionBy("series")
         good = (
             grouped.withColumn("_series_bad", F.max(F.col("_invalid").cast("int")).over(flagged))
-            .where((F.col("_series_bad") == 0))
+            .where(F.col("_series_bad") == 0)
         )
     monthly = good.select("series", "mes", F.col("valor").cast("double"), F.col("n_obs").cast("long"))
     return monthly, rejects
