@@ -266,3 +266,28 @@ SELECT country, count(*) AS reports, avg(beer_servings) AS cerveja, avg(spirit_s
        avg(wine_servings) AS vinho, avg(total_litres_of_pure_alcohol) AS litros
 FROM drink_reports GROUP BY country
 """
+
+
+def drink_report_duplicates(spark: SparkSession, data_dir: str, late_years: int = 2) -> DataFrame:
+    """Load quality per source file: reports, exact repeated rows beyond the first copy, and
+    reports loaded ``late_years`` or more calendar years after their survey year.
+
+    Identical rows are counted in one aggregate over all columns (combined map-side, so a row
+    repeated a million times costs one row per task), then rolled up per file.
+    """
+    reports = read_table(spark, data_dir, "drink_reports")
+    copies = reports.groupBy(*reports.columns).agg(F.count(F.lit(1)).alias("_n"))
+    late = (F.year("loaded_at") - F.col("survey_year")) >= late_years
+    return copies.groupBy("source_file").agg(
+        F.sum("_n").alias("reports"),
+        F.sum(F.col("_n") - 1).alias("repeated"),
+        F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).alias("late"),
+    )
+
+
+DRINK_REPORT_DUPLICATES_SQL = """
+WITH copies AS (SELECT *, count(*) AS n FROM drink_reports GROUP BY ALL)
+SELECT source_file, sum(n) AS reports, sum(n - 1) AS repeated,
+       coalesce(sum(CASE WHEN year(loaded_at) - survey_year >= 2 THEN n END), 0) AS late
+FROM copies GROUP BY source_file
+"""

@@ -391,3 +391,31 @@ def rate_series_clusters(spark: SparkSession, data_dir: str, k: int = 3, seed: i
     """Cluster the accepted rate series by the shape of their standardized monthly paths."""
     monthly, _ = monthly_means(read_table(spark, data_dir, "rate_points"))
     return cluster_series(monthly.where(F.col("mes").isNotNull() & F.col("valor").isNotNull()), k, seed)
+
+
+def rate_monthly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted series, every month missing between its first and last stored month.
+
+    The monthly load does no gap filling and the line charts join consecutive points, so the
+    gaps are reported separately. Each series' span is expanded into its calendar (at most
+    one row per month) and the months present are removed with an anti-join.
+    """
+    monthly, _ = monthly_means(read_table(spark, data_dir, "rate_points"))
+    present = monthly.where(F.col("mes").isNotNull()).select("series", "mes")
+    spans = present.groupBy("series").agg(F.min("mes").alias("_first"), F.max("mes").alias("_last"))
+    first = F.to_date(F.concat(F.col("_first"), F.lit("-01")))
+    last = F.to_date(F.concat(F.col("_last"), F.lit("-01")))
+    calendar = spans.select(
+        "series", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("_month")
+    ).select("series", F.date_format("_month", "yyyy-MM").alias("mes"))
+    return calendar.join(present, ["series", "mes"], "left_anti")
+
+
+RATE_MONTHLY_GAPS_SQL = _VALIDATED_SQL + """,
+present AS (SELECT series, mes FROM monthly WHERE mes IS NOT NULL),
+spans AS (SELECT series, min(mes) AS f, max(mes) AS l FROM present GROUP BY series),
+cal AS (SELECT series, strftime(unnest(generate_series(strptime(f || '-01', '%Y-%m-%d'),
+                                                        strptime(l || '-01', '%Y-%m-%d'), INTERVAL 1 MONTH)), '%Y-%m') AS mes
+        FROM spans)
+SELECT series, mes FROM cal WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.series = cal.series AND p.mes = cal.mes)
+"""

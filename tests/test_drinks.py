@@ -22,6 +22,7 @@ CASES = [
     (drinks.drink_report_counts, drinks.DRINK_REPORT_COUNTS_SQL),
     (drinks.country_metric_select, drinks.COUNTRY_METRIC_SELECT_SQL),
     (drinks.country_serving_means, drinks.COUNTRY_SERVING_MEANS_SQL),
+    (drinks.drink_report_duplicates, drinks.DRINK_REPORT_DUPLICATES_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (listings.impute_cost_by_neighbourhood, listings.IMPUTE_COST_BY_NEIGHBOURHOOD_SQL),
     (listings.host_listing_counts, listings.HOST_LISTING_COUNTS_SQL),
     (listings.listing_column_resolution, listings.LISTING_COLUMN_RESOLUTION_SQL),
+    (listings.listing_cost_outliers, listings.LISTING_COST_OUTLIERS_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (rates.series_pair_correlation, rates.SERIES_PAIR_CORRELATION_SQL),
     (rates.apply_rate_edits, rates.APPLY_RATE_EDITS_SQL),
     (rates.rate_edit_outcomes, rates.RATE_EDIT_OUTCOMES_SQL),
+    (rates.rate_monthly_gaps, rates.RATE_MONTHLY_GAPS_SQL),
 ]
 
 POINTS_SCHEMA = "series string, data string, valor double, received_at timestamp_ntz"
