@@ -158,3 +158,16 @@ def fit_columns(x: str, y: str, min_rows: int = 2, r_min_rows: int | None = None
         "slope": F.when(fit_ok, slope),
         "intercept": F.when(fit_ok, avgy - slope * avgx),
     }
+
+
+def rounded_histogram(df: DataFrame, value: str, counted: str, digits: int, out: str, count_name: str) -> DataFrame:
+    """Rows with a value, grouped by the value rounded half to even at ``digits`` places; each
+    bucket counts the rows whose ``counted`` column is present (so a bucket can count 0)."""
+    return df.where(F.col(value).isNotNull()).groupBy(round_even(value, digits).alias(out)).agg(
+        F.count(counted).alias(count_name)
+    )
+
+
+def value_counts(df: DataFrame, value: str, count_name: str) -> DataFrame:
+    """Number of rows per distinct value."""
+    return df.groupBy(value).agg(F.count(F.lit(1)).alias(count_name))

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from painel.functions.numbers import round_even, to_number
 from painel.functions.text import decimal_comma, prefix_url, strip
+from painel.operators.aggregates import rounded_histogram, value_counts
 from painel.operators.extraction import extract_cards, extract_details
 from painel.operators.ordering import global_offsets
 from painel.session import fresh_dir
@@ -288,8 +289,8 @@ def known_directors(catalog: DataFrame) -> DataFrame:
 
 def film_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films per rating rounded half to even to one decimal; untitled films are not counted."""
-    catalog = read_table(spark, data_dir, "film_catalog").where(F.col("nota").isNotNull())
-    return catalog.groupBy(round_even("nota", 1).alias("nota_arred")).agg(F.count("titulo").alias("qtd"))
+    catalog = read_table(spark, data_dir, "film_catalog")
+    return rounded_histogram(catalog, "nota", "titulo", 1, "nota_arred", "qtd")
 
 
 def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,8 +303,7 @@ def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def films_per_director(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films per director text; co-directors stay one value."""
-    catalog = known_directors(read_table(spark, data_dir, "film_catalog"))
-    return catalog.groupBy("diretor").agg(F.count(F.lit(1)).alias("quantidade"))
+    return value_counts(known_directors(read_table(spark, data_dir, "film_catalog")), "diretor", "quantidade")
 
 
 def director_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
