@@ -23,7 +23,7 @@ from painel.operators.aggregates import rounded_histogram, value_counts
 from painel.operators.extraction import extract_cards, extract_details
 from painel.operators.ordering import global_offsets
 from painel.session import fresh_dir
-from painel.sources.catalog import append_table, drop_table, replace_table, table_exists
+from painel.sources.catalog import append_table, drop_table, replace_table
 from painel.sources.csv import read_quoted_csv, write_quoted_csv
 from painel.sources.parquet import read_table
 

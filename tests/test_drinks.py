@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from painel.operators.aggregates import sum_by_mapping, with_shares
 from painel.plans import drinks

@@ -11,7 +11,6 @@ import re
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from painel.operators import html as h
 from painel.plans import films
