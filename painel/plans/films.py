@@ -149,17 +149,17 @@ def first_genres(genres: F.Column, n: int = 3, sep: str = ", ") -> F.Column:
 
 
 def records(pages: DataFrame, site: str = SITE, details: DataFrame | None = None,
-            latest_only: bool = True) -> DataFrame:
+            latest_only: bool = True, cards: DataFrame | None = None) -> DataFrame:
     """Accepted cards joined with the fields of their detail page (NULL when the detail page
     is missing or its latest fetch failed): (page_no, position, titulo, direcao, nota, link,
-    ano, categoria). ``details`` (url, status, director, released, genres) defaults to the
-    detail pages among ``pages``."""
-    cards = judged_cards(pages, site, latest_only).where(F.col("reason").isNull())
+    ano, categoria). ``cards`` (as from :func:`judged_cards`) and ``details`` (url, status,
+    director, released, genres) default to those parsed from ``pages``."""
+    cards = judged_cards(pages, site, latest_only) if cards is None else cards
     details = detail_records(pages, site) if details is None else details
     details = details.where(F.col("status") == 200).select(
         F.col("url").alias("link"), "director", "released", "genres"
     )
-    return cards.join(details, "link", "left").select(
+    return cards.where(F.col("reason").isNull()).join(details, "link", "left").select(
         "page_no", "position",
         F.col("title").alias("titulo"), F.col("director").alias("direcao"), F.col("rating").alias("nota"),
         "link", F.col("released").alias("ano"), first_genres(F.col("genres")).alias("categoria"),
@@ -171,9 +171,9 @@ def film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records(read_table(spark, data_dir, "film_pages"))
 
 
-def rejects(pages: DataFrame, site: str = SITE) -> DataFrame:
+def rejects(pages: DataFrame, site: str = SITE, cards: DataFrame | None = None) -> DataFrame:
     """Listing pages whose latest fetch failed and cards that cannot be used, with a reason:
-    (url, position, reason, title, href)."""
+    (url, position, reason, title, href). ``cards`` defaults to those parsed from ``pages``."""
     c = classified(pages, site)
     failed = latest_fetch_keys(c.where(F.col("kind") == "listing")).where(
         F.col("status").isNull() | (F.col("status") != 200)
@@ -181,9 +181,8 @@ def rejects(pages: DataFrame, site: str = SITE) -> DataFrame:
         "url", F.lit(None).cast("int").alias("position"), F.lit("listing_status").alias("reason"),
         F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("href"),
     )
-    bad_cards = judged_cards(pages, site).where(F.col("reason").isNotNull()).select(
-        "url", "position", "reason", "title", "href"
-    )
+    cards = judged_cards(pages, site) if cards is None else cards
+    bad_cards = cards.where(F.col("reason").isNotNull()).select("url", "position", "reason", "title", "href")
     return failed.unionByName(bad_cards)
 
 
@@ -214,8 +213,9 @@ def insert_new_films(spark: SparkSession, pages: DataFrame, export_root: str, ta
                      run_date: datetime.date | None = None, site: str = SITE) -> DataFrame:
     """Extract films from the stored pages and append the new ones to the stored catalog.
 
-    Steps: parse the pages once into a run table of accepted records; store the rejects
-    (``<table>_rejects``); export the accepted records as single-quoted CSV into
+    Steps: parse the listing and detail pages once each into run tables (``<table>_cards``,
+    ``<table>_pages_details``); from them store the accepted records (``<table>_records``) and
+    the rejects (``<table>_rejects``); export the accepted records as single-quoted CSV into
     ``<export_root>/filmes_<dd-MM-yyyy>``; compute the rows whose link the catalog lacks and
     write them to ``<table>_new``; append that batch to the catalog. Returns the batch.
 
@@ -223,8 +223,10 @@ def insert_new_films(spark: SparkSession, pages: DataFrame, export_root: str, ta
     before the append is completed by the next one, and a finished run inserts nothing more.
     """
     run_date = run_date or datetime.date.today()
-    accepted = replace_table(records(pages, site), f"{table}_records")
-    replace_table(rejects(pages, site), f"{table}_rejects")
+    cards = replace_table(judged_cards(pages, site), f"{table}_cards")
+    details = replace_table(detail_records(pages, site), f"{table}_pages_details")
+    accepted = replace_table(records(pages, site, details=details, cards=cards), f"{table}_records")
+    replace_table(rejects(pages, site, cards=cards), f"{table}_rejects")
     export_catalog_csv(accepted, export_root, run_date)
     catalog = spark.table(table)
     max_id = catalog.agg(F.max("id")).first()[0]

@@ -88,8 +88,9 @@ def rate_monthly_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_monthly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored monthly series in month order, with a 1-based position per series."""
-    monthly = load_rate_series(spark, data_dir).where(F.col("mes").isNotNull())
+    """The monthly series in month order, with a 1-based position per series."""
+    monthly, _ = monthly_means(read_table(spark, data_dir, "rate_points"))
+    monthly = monthly.where(F.col("mes").isNotNull())
     position = F.row_number().over(Window.partitionBy("series").orderBy("mes")).cast("int")
     return monthly.select("series", "mes", position.alias("position"), "valor")
 
