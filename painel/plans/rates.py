@@ -20,6 +20,9 @@ from painel.sources.parquet import read_table
 MONTHLY_TABLE = "rate_monthly"
 REJECTS_TABLE = "rate_rejects"
 EDIT_REPORT_TABLE = "rate_edit_report"
+# An edit value: optional sign, digits with an optional decimal point and fraction, optional
+# exponent (after trimming); NaN, inf, decimal commas and blanks are not numbers.
+EDIT_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 DEFAULT_RATE = "inadimplencia"
 POLICY_RATE = "selic_diaria"
 
@@ -180,7 +183,7 @@ def edit_decisions(monthly: DataFrame, edits: DataFrame) -> DataFrame:
     ``applied`` or ``superseded``. Per stored row the numeric edit with the latest
     ``requested_at`` wins, ties by the larger ``edit_id``."""
     keys = monthly.select("series", "mes").where(F.col("mes").isNotNull()).withColumn("_hit", F.lit(1))
-    e = edits.withColumn("numeric_value", to_number("new_value"))
+    e = edits.withColumn("numeric_value", to_number("new_value", EDIT_NUMBER))
     matched = e.join(keys, ["series", "mes"], "left").withColumn("matched", F.coalesce("_hit", F.lit(0)).cast("long"))
     numeric = matched.where(F.col("numeric_value").isNotNull() & (F.col("matched") > 0))
     winners = numeric.groupBy("series", "mes").agg(
@@ -312,7 +315,7 @@ FROM s WHERE n >= 3
 _EDITS_SQL = _VALIDATED_SQL + r""",
 e AS (
   SELECT *, CASE WHEN regexp_matches(regexp_replace(new_value, '^\s+|\s+$', '', 'g'),
-                                     '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                                     '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$')
                  THEN CAST(regexp_replace(new_value, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS num
   FROM rate_edits),
 m AS (SELECT e.*, b.series IS NOT NULL AS hit

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from painel.functions.numbers import to_number
-from painel.plans.rates import MONTHLY_TABLE, monthly_means, validated_points
+from painel.plans.rates import EDIT_NUMBER, MONTHLY_TABLE, monthly_means, validated_points
 from painel.session import fresh_dir
 from painel.sources.catalog import replace_table
 from painel.sources.parquet import read_table, stream_source_glob
@@ -64,7 +64,7 @@ def edits_stream(spark: SparkSession, source: str, schema: StructType, base_tabl
     """
     base = spark.table(base_table)
     edits = file_stream(spark, source, schema, max_files_per_trigger)
-    numeric = edits.withColumn("numeric_value", to_number("new_value")).where(F.col("numeric_value").isNotNull())
+    numeric = edits.withColumn("numeric_value", to_number("new_value", EDIT_NUMBER)).where(F.col("numeric_value").isNotNull())
     winners = numeric.groupBy("series", "mes").agg(
         F.max(F.struct("requested_at", "edit_id", "numeric_value")).getField("numeric_value").alias("_new")
     )
