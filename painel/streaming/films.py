@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from painel.plans.films import CATALOG_COLUMNS, CATALOG_TABLE, SITE, classified, new_catalog_rows, records
+from painel.plans.films import CATALOG_COLUMNS, CATALOG_TABLE, SITE, classified, judged_cards, new_catalog_rows, records
 from painel.operators.extraction import extract_details
 from painel.session import fresh_dir
 from painel.sources.catalog import append_table, ensure_table, replace_table
@@ -39,11 +39,15 @@ def catalog_upsert_stream(spark: SparkSession, source: str, schema: StructType,
         append_table(parsed.select("url", "page_id", "fetched_at", "status", "director", "released", "genres"),
                      details_table)
         session.catalog.refreshTable(details_table)
-        seen = session.table(details_table)
+        # The batch's cards are parsed once and stored, since two steps read them.
+        cards = replace_table(judged_cards(batch, site, latest_only=False), f"{table}_batch_cards")
+        # Only the detail pages this batch's accepted cards link to are ranked.
+        wanted = cards.where(F.col("reason").isNull()).select(F.col("link").alias("url")).distinct()
+        seen = session.table(details_table).join(wanted, "url", "left_semi")
         latest = seen.withColumn(
             "_rn", F.row_number().over(Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id")))
         ).where(F.col("_rn") == 1).drop("_rn")
-        accepted = records(batch, site, details=latest, latest_only=False)
+        accepted = records(batch, site, details=latest, latest_only=False, cards=cards)
         catalog = session.table(table)
         max_id = catalog.agg(F.max("id")).first()[0]
         fresh = new_catalog_rows(accepted, catalog, (max_id or 0) + 1)
