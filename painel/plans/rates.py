@@ -240,7 +240,9 @@ def rate_edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating what each job returns, over the input tables
 # registered as views under their own names. The tests compare the jobs with these.
 
-_VALIDATED_SQL = """
+# Shared prefix: every observation with parsed date, month and status (w), and the accepted
+# series' monthly means (monthly).
+VALIDATED_POINTS_SQL = """
 WITH v AS (
   SELECT *, CASE WHEN regexp_matches(data, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
                  THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS parsed
@@ -256,19 +258,19 @@ monthly AS (
   GROUP BY series, mes)
 """
 
-RATE_DATE_VALIDATION_SQL = _VALIDATED_SQL + "SELECT series, data, parsed, mes, status FROM w"
+RATE_DATE_VALIDATION_SQL = VALIDATED_POINTS_SQL + "SELECT series, data, parsed, mes, status FROM w"
 
-LOAD_RATE_SERIES_SQL = _VALIDATED_SQL + "SELECT * FROM monthly"
+LOAD_RATE_SERIES_SQL = VALIDATED_POINTS_SQL + "SELECT * FROM monthly"
 
-RATE_MONTHLY_DISTINCT_SQL = _VALIDATED_SQL + "SELECT DISTINCT series, mes, valor FROM w WHERE status <> 'invalid'"
+RATE_MONTHLY_DISTINCT_SQL = VALIDATED_POINTS_SQL + "SELECT DISTINCT series, mes, valor FROM w WHERE status <> 'invalid'"
 
-RATE_MONTHLY_CHART_SERIES_SQL = _VALIDATED_SQL + """
+RATE_MONTHLY_CHART_SERIES_SQL = VALIDATED_POINTS_SQL + """
 SELECT series, mes, CAST(row_number() OVER (PARTITION BY series ORDER BY mes) AS INTEGER) AS position, valor
 FROM monthly WHERE mes IS NOT NULL
 """
 
 
-RATE_CORRELATION_FIT_SQL = _VALIDATED_SQL + """,
+RATE_CORRELATION_FIT_SQL = VALIDATED_POINTS_SQL + """,
 x AS (SELECT mes, avg(valor) AS x FROM w WHERE status = 'ok' AND valor IS NOT NULL AND series = 'selic_diaria'
       GROUP BY mes),
 y AS (SELECT DISTINCT mes, valor AS y FROM w WHERE status = 'ok' AND valor IS NOT NULL AND series = 'inadimplencia'),
@@ -285,7 +287,7 @@ SELECT j.mes, j.x, j.y,
 FROM j, f
 """
 
-SERIES_FIT_ON_SELIC_SQL = _VALIDATED_SQL + """,
+SERIES_FIT_ON_SELIC_SQL = VALIDATED_POINTS_SQL + """,
 m AS (SELECT * FROM monthly WHERE mes IS NOT NULL AND valor IS NOT NULL),
 j AS (SELECT o.series, o.mes, s.valor AS x, o.valor AS y
       FROM m o JOIN m s ON s.mes = o.mes AND s.series = 'selic_diaria' WHERE o.series <> 'selic_diaria'),
@@ -300,7 +302,7 @@ SELECT series, CAST(n AS BIGINT) AS months,
 FROM f WHERE n >= 2
 """
 
-SERIES_PAIR_CORRELATION_SQL = _VALIDATED_SQL + """,
+SERIES_PAIR_CORRELATION_SQL = VALIDATED_POINTS_SQL + """,
 m AS (SELECT * FROM monthly WHERE mes IS NOT NULL AND valor IS NOT NULL),
 j AS (SELECT a.series AS series_a, b.series AS series_b, a.valor AS a, b.valor AS b
       FROM m a JOIN m b ON a.mes = b.mes AND a.series < b.series),
@@ -312,7 +314,7 @@ SELECT series_a, series_b, CAST(n AS BIGINT) AS months,
 FROM s WHERE n >= 3
 """
 
-_EDITS_SQL = _VALIDATED_SQL + r""",
+_EDITS_SQL = VALIDATED_POINTS_SQL + r""",
 e AS (
   SELECT *, CASE WHEN regexp_matches(regexp_replace(new_value, '^\s+|\s+$', '', 'g'),
                                      '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$')
@@ -422,7 +424,7 @@ def rate_monthly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.join(present, ["series", "mes"], "left_anti")
 
 
-RATE_MONTHLY_GAPS_SQL = _VALIDATED_SQL + """,
+RATE_MONTHLY_GAPS_SQL = VALIDATED_POINTS_SQL + """,
 present AS (SELECT series, mes FROM monthly WHERE mes IS NOT NULL),
 spans AS (SELECT series, min(mes) AS f, max(mes) AS l FROM present GROUP BY series),
 cal AS (SELECT series, strftime(unnest(generate_series(strptime(f || '-01', '%Y-%m-%d'),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from painel.functions.numbers import to_number
-from painel.plans.rates import _VALIDATED_SQL, EDIT_NUMBER, MONTHLY_TABLE, monthly_means, validated_points
+from painel.plans.rates import VALIDATED_POINTS_SQL, EDIT_NUMBER, MONTHLY_TABLE, monthly_means, validated_points
 from painel.session import fresh_dir
 from painel.sources.catalog import replace_table
 from painel.sources.parquet import read_table, stream_source_glob
@@ -96,6 +96,6 @@ def stream_rate_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect): the final monthly means over all observations, rows with an
 # invalid date left out and no series rejected.
-STREAM_RATE_MONTHLY_MEANS_SQL = _VALIDATED_SQL + """
+STREAM_RATE_MONTHLY_MEANS_SQL = VALIDATED_POINTS_SQL + """
 SELECT series, mes, avg(valor) AS valor, count(*) AS n_obs FROM w WHERE status <> 'invalid' GROUP BY series, mes
 """
