@@ -254,9 +254,9 @@ def listing_page_coverage(spark: SparkSession, data_dir: str, site: str = SITE)
     """For listing pages 1..N (N the largest page number stored): the URL, its fetch count,
     the status of its latest fetch and whether that was a success."""
     c = classified(read_table(spark, data_dir, "film_pages"), site).where(F.col("kind") == "listing")
-    numbers = c.agg(F.max("page_no").alias("_n")).select(
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("page_no")
-    ).where(F.col("page_no").isNotNull())
+    # The page numbers 1..N are generated in parallel from the one number N.
+    last = c.agg(F.max("page_no")).first()[0] or 0
+    numbers = spark.range(1, last + 1).select(F.col("id").alias("page_no"))
     expected = numbers.withColumn("url", F.concat(F.lit(site + LISTING_PATH), F.col("page_no").cast("string")))
     stats = latest_fetch_keys(c).select("url", "fetches", F.col("status").alias("latest_status"))
     return expected.join(stats, "url", "left").select(
