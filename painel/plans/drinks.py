@@ -291,3 +291,37 @@ SELECT source_file, sum(n) AS reports, sum(n - 1) AS repeated,
        coalesce(sum(CASE WHEN year(loaded_at) - survey_year >= 2 THEN n END), 0) AS late
 FROM copies GROUP BY source_file
 """
+
+
+def drink_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r between every pair of the four drink measures over the reports where both
+    are present, with the number of such reports: the scatter comparison for all axes at once.
+    One aggregate pass computes all six pairs; r is NULL for a constant side or under 3 rows."""
+    from painel.operators.aggregates import fit_columns
+
+    reports = read_table(spark, data_dir, "drink_reports").select(
+        *[F.col(m).cast("double").alias(m) for m in MEASURES]
+    )
+    pairs = [(a, b) for i, a in enumerate(MEASURES) for b in MEASURES[i + 1:]]
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        fit = fit_columns(a, b, min_rows=3)
+        aggs += [fit["n"].alias(f"n{i}"), fit["r"].alias(f"r{i}")]
+    wide = reports.agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(a).alias("measure_x"), F.lit(b).alias("measure_y"), F.col(f"n{i}").alias("reports"),
+                 F.col(f"r{i}").alias("r"))
+        for i, (a, b) in enumerate(pairs)
+    ])
+    return wide.select(F.inline(rows))
+
+
+DRINK_MEASURE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS measure_x, '{b}' AS measure_y, CAST(regr_count({b}, {a}) AS BIGINT) AS reports,
+       CASE WHEN regr_count({b}, {a}) >= 3
+             AND NOT (sqrt(regr_sxx({b}, {a}) / regr_count({b}, {a})) <= 1e-12 * abs(regr_avgx({b}, {a})))
+             AND NOT (sqrt(regr_syy({b}, {a}) / regr_count({b}, {a})) <= 1e-12 * abs(regr_avgy({b}, {a})))
+            THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS r
+FROM (SELECT {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in MEASURES)} FROM drink_reports)"""
+    for i, a in enumerate(MEASURES) for b in MEASURES[i + 1:]
+)

@@ -432,3 +432,26 @@ cal AS (SELECT series, strftime(unnest(generate_series(strptime(f || '-01', '%Y-
         FROM spans)
 SELECT series, mes FROM cal WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.series = cal.series AND p.mes = cal.mes)
 """
+
+
+def rate_monthly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of every accepted series: the stored monthly value, the
+    previous stored month and value, and the difference, for change charts. The first month
+    of a series has no previous month; gaps are not filled, so the previous month is the
+    latest earlier month present. The window holds one series' months at a time."""
+    monthly, _ = monthly_means(read_table(spark, data_dir, "rate_points"))
+    monthly = monthly.where(F.col("mes").isNotNull())
+    w = Window.partitionBy("series").orderBy("mes")
+    return monthly.select(
+        "series", "mes", "valor",
+        F.lag("mes").over(w).alias("prev_mes"),
+        F.lag("valor").over(w).alias("prev_valor"),
+    ).withColumn("change", F.col("valor") - F.col("prev_valor"))
+
+
+RATE_MONTHLY_CHANGES_SQL = VALIDATED_POINTS_SQL + """
+SELECT series, mes, valor, lag(mes) OVER w AS prev_mes, lag(valor) OVER w AS prev_valor,
+       valor - lag(valor) OVER w AS change
+FROM monthly WHERE mes IS NOT NULL
+WINDOW w AS (PARTITION BY series ORDER BY mes)
+"""

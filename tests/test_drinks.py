@@ -22,6 +22,7 @@ CASES = [
     (drinks.country_metric_select, drinks.COUNTRY_METRIC_SELECT_SQL),
     (drinks.country_serving_means, drinks.COUNTRY_SERVING_MEANS_SQL),
     (drinks.drink_report_duplicates, drinks.DRINK_REPORT_DUPLICATES_SQL),
+    (drinks.drink_measure_correlations, drinks.DRINK_MEASURE_CORRELATIONS_SQL),
 ]
 
 

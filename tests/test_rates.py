@@ -24,6 +24,7 @@ CASES = [
     (rates.apply_rate_edits, rates.APPLY_RATE_EDITS_SQL),
     (rates.rate_edit_outcomes, rates.RATE_EDIT_OUTCOMES_SQL),
     (rates.rate_monthly_gaps, rates.RATE_MONTHLY_GAPS_SQL),
+    (rates.rate_monthly_changes, rates.RATE_MONTHLY_CHANGES_SQL),
 ]
 
 POINTS_SCHEMA = "series string, data string, valor double, received_at timestamp_ntz"
