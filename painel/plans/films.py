@@ -12,6 +12,7 @@ fetches are parsed too and then dropped, trading a little CPU for no HTML in any
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +42,13 @@ CATALOG_COLUMNS = ["id", "titulo", "direcao", "nota", "link", "ano", "categoria"
 
 
 def _listing_pattern(site: str) -> str:
-    return "^" + F_escape(site + LISTING_PATH) + "([0-9]+)$"
+    """Listing URLs: the site root, the listing path and the page number."""
+    return "^" + re.escape(site + LISTING_PATH) + "([0-9]+)$"
 
 
 def _detail_pattern(site: str) -> str:
-    return "^" + F_escape(site + DETAIL_PATH) + "[0-9]+/$"
-
-
-def F_escape(text: str) -> str:
-    """Escape regular-expression metacharacters in a literal URL prefix."""
-    import re
-
-    return re.escape(text)
+    """Detail URLs: the site root, the detail path, a film number and a closing slash."""
+    return "^" + re.escape(site + DETAIL_PATH) + "[0-9]+/$"
 
 
 def classified(pages: DataFrame, site: str = SITE) -> DataFrame:
