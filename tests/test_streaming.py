@@ -138,3 +138,21 @@ def test_catalog_upsert_stream_inserts_each_new_link_once(spark, odd, scratch_di
     assert len(set(new_ids)) == len(new_ids) and min(new_ids) > max_stored
     kept = {tuple(r) for r in out.where(F.col("link").isin(list(stored_links))).collect()}
     assert kept == {tuple(r) for r in catalog.select(*films.CATALOG_COLUMNS).collect()}
+
+
+REGISTERED = [
+    (sdrinks.stream_drink_reports_load, drinks.LOAD_DRINK_REPORTS_SQL),
+    (sdrinks.stream_group_litre_totals, drinks.GROUP_LITRE_SHARES_SQL),
+    (slistings.stream_city_centroids, listings.CITY_CENTROIDS_SQL),
+    (srates.stream_rate_monthly_means, srates.STREAM_RATE_MONTHLY_MEANS_SQL),
+    (srates.stream_rate_edits, rates.APPLY_RATE_EDITS_SQL),
+]
+
+
+def test_registered_streams_end_as_the_sql_says(spark, odd):
+    from tests.oracle import assert_matches_sql
+
+    for job, sql in REGISTERED:
+        assert_matches_sql(job(spark, odd), odd, sql)
+        # Running the job again starts afresh and ends the same.
+        assert_matches_sql(job(spark, odd), odd, sql)
