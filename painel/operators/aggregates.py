@@ -1,8 +1,8 @@
 """Statistics: means, shares, presence counts, summaries, correlation and fits.
 
-Every operator here is one aggregate over the input (a partial aggregate per task, a final one
-after one shuffle), so none holds a whole table or group in one place except the exact median,
-whose memory grows with the number of distinct values in a group.
+Every operator here is built from aggregates (a partial aggregate per task, a final one after
+a shuffle), so none holds a whole table or group in one place; exact percentiles are found by a
+distributed prefix count rather than by gathering a group's values.
 """
 
 from __future__ import annotations
@@ -93,19 +93,30 @@ def presence_counts(df: DataFrame) -> DataFrame:
 
 def summary(df: DataFrame, value: str, digits: int = 2, count_name: str = "rows", names=None, by=None) -> DataFrame:
     """Row count plus mean, exact median, minimum and maximum of the non-NULL values, each
-    rounded half to even at ``digits`` places; NULL when no value is present."""
+    rounded half to even at ``digits`` places; NULL when no value is present. The median is
+    computed by :func:`exact_percentiles`, so no group is gathered into one task."""
     names = names or {"mean": "mean", "median": "median", "min": "min", "max": "max"}
+    by = list(by or [])
     c = F.col(value)
-    aggs = [
-        F.count(F.lit(1)).alias(count_name),
-        round_even(F.avg(c), digits).alias(names["mean"]),
-        round_even(F.median(c), digits).alias(names["median"]),
-        round_even(F.min(c), digits).alias(names["min"]),
-        round_even(F.max(c), digits).alias(names["max"]),
-    ]
-    if by:
-        return df.groupBy(*by).agg(*aggs)
-    return df.agg(*aggs)
+    keys = by or ["_all"]
+    base = df.withColumn("_all", F.lit(0)) if not by else df
+    main = base.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(count_name), F.avg(c).alias("_mean"), F.min(c).alias("_min"), F.max(c).alias("_max")
+    )
+    medians = exact_percentiles(base, value, keys, [0.5], ["_median"]).drop("n")
+    renamed = medians.select(*[F.col(k).alias(f"_mk{i}") for i, k in enumerate(keys)], "_median")
+    if not by:
+        renamed = F.broadcast(renamed)
+    cond = [F.col(k).eqNullSafe(F.col(f"_mk{i}")) for i, k in enumerate(keys)]
+    joined = main.join(renamed, cond, "left")
+    return joined.select(
+        *by,
+        F.col(count_name),
+        round_even("_mean", digits).alias(names["mean"]),
+        round_even("_median", digits).alias(names["median"]),
+        round_even("_min", digits).alias(names["min"]),
+        round_even("_max", digits).alias(names["max"]),
+    )
 
 
 def approx_median(df: DataFrame, value: str, by: list[str], accuracy: int = 10000) -> DataFrame:
@@ -171,3 +182,61 @@ def rounded_histogram(df: DataFrame, value: str, counted: str, digits: int, out:
 def value_counts(df: DataFrame, value: str, count_name: str) -> DataFrame:
     """Number of rows per distinct value."""
     return df.groupBy(value).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: list[float],
+                      names: list[str]) -> DataFrame:
+    """Exact percentiles of the non-NULL ``value`` per ``by`` group (NULL keys form a group),
+    interpolated linearly between the two nearest ranks as Spark's ``percentile`` does, so
+    the median of an even count is the mean of the two middle values.
+
+    No group is gathered into one task: rows are first counted per (group, value), the
+    counts are numbered per group by a distributed prefix sum over range partitions, and only
+    the values at the target ranks are kept. Returns one row per group with ``n`` and one
+    column per name.
+    """
+    from painel.operators.ordering import grouped_offsets
+
+    whole = not by
+    if whole:
+        # The whole table is one group; its size table is then exactly one row.
+        df, by = df.withColumn("_all", F.lit(0)), ["_all"]
+    keys = [quoted(c) for c in by]
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*[k.alias(c) for k, c in zip(keys, by)], F.col(value).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    ranked = grouped_offsets(counts, by, [F.col("_v")], "_c", "_start")
+    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
+    renamed = sizes.select(*[F.col(c).alias(f"_nk{i}") for i, c in enumerate(by)], "_n")
+    if whole:
+        renamed = F.broadcast(renamed)
+    cond = [F.col(c).eqNullSafe(F.col(f"_nk{i}")) for i, c in enumerate(by)]
+    joined = ranked.join(renamed, cond, "inner").drop(*[f"_nk{i}" for i in range(len(by))])
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))
+
+    aggs, picks = [], []
+    for i, p in enumerate(percentages):
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        picks.append(holds(lo) | holds(hi))
+        aggs += [
+            F.max(F.when(holds(lo), F.col("_v"))).alias(f"_lo{i}"),
+            F.max(F.when(holds(hi), F.col("_v"))).alias(f"_hi{i}"),
+            F.max(pos).alias(f"_pos{i}"),
+        ]
+    keep = picks[0]
+    for p in picks[1:]:
+        keep = keep | p
+    picked = joined.where(keep).groupBy(*by).agg(F.max("_n").alias("n"), *aggs)
+    outs = []
+    for i, name in enumerate(names):
+        pos, lo_v, hi_v = F.col(f"_pos{i}"), F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        lo, hi = F.floor(pos), F.ceil(pos)
+        value_at = F.when(lo == hi, lo_v).otherwise((hi - pos) * lo_v + (pos - lo) * hi_v)
+        outs.append(value_at.cast("double").alias(name))
+    result = picked.select(*by, F.col("n").cast("long").alias("n"), *outs)
+    return result.drop("_all") if whole else result

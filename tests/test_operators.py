@@ -42,3 +42,28 @@ def test_top_k_per_group_keeps_k_per_group(spark):
         want = sorted([(k, v) for gg, k, v in rows if gg == g], key=lambda t: (-t[1], t[0]))[:3]
         assert sorted(got[g]) == [(i + 1, k) for i, (k, _) in enumerate(want)]
     assert got["g3"] == [(1, "only")]
+
+
+def test_summary_counts_all_rows_and_averages_the_middle_pair(spark):
+    from painel.operators.aggregates import summary
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "v double")
+    row = summary(df, "v").first()
+    assert tuple(row) == (5, 2.5, 2.5, 1.0, 4.0)
+    empty = spark.createDataFrame([(None,), (None,)], "v double")
+    assert tuple(summary(empty, "v").first()) == (2, None, None, None, None)
+
+
+def test_exact_percentiles_match_spark_on_a_skewed_table(spark):
+    from painel.operators.aggregates import exact_percentiles
+
+    rng = random.Random(11)
+    # One group holds a third of the rows; values repeat; one group key is NULL.
+    rows = [("hot" if i % 3 == 0 else (None if i % 17 == 0 else f"g{rng.randrange(9)}"),
+             float(rng.choice([rng.randrange(60), 7.0, rng.random()]))) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: (r["n"], r["m"], r["q"]) for r in
+           exact_percentiles(df, "v", ["g"], [0.5, 0.9], ["m", "q"]).collect()}
+    want = {r["g"]: (r["n"], r["m"], r["q"][1]) for r in df.groupBy("g").agg(
+        F.count("v").alias("n"), F.median("v").alias("m"), F.percentile("v", [0.5, 0.9]).alias("q")).collect()}
+    assert got == want
