@@ -199,7 +199,7 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: lis
 
     whole = not by
     if whole:
-        # The whole table is one group; its size table is then exactly one row.
+        # The whole table is one group.
         df, by = df.withColumn("_all", F.lit(0)), ["_all"]
     keys = [quoted(c) for c in by]
     counts = (
@@ -207,13 +207,7 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: lis
         .groupBy(*[k.alias(c) for k, c in zip(keys, by)], F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranked = grouped_offsets(counts, by, [F.col("_v")], "_c", "_start")
-    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
-    renamed = sizes.select(*[F.col(c).alias(f"_nk{i}") for i, c in enumerate(by)], "_n")
-    if whole:
-        renamed = F.broadcast(renamed)
-    cond = [F.col(c).eqNullSafe(F.col(f"_nk{i}")) for i, c in enumerate(by)]
-    joined = ranked.join(renamed, cond, "inner").drop(*[f"_nk{i}" for i in range(len(by))])
+    joined = grouped_offsets(counts, by, [F.col("_v")], "_c", "_start", total_col="_n")
 
     def holds(rank: Column) -> Column:
         return (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))
