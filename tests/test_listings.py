@@ -23,6 +23,7 @@ CASES = [
     (listings.host_listing_counts, listings.HOST_LISTING_COUNTS_SQL),
     (listings.listing_column_resolution, listings.LISTING_COLUMN_RESOLUTION_SQL),
     (listings.listing_cost_outliers, listings.LISTING_COST_OUTLIERS_SQL),
+    (listings.host_neighbourhood_concentration, listings.HOST_NEIGHBOURHOOD_CONCENTRATION_SQL),
 ]
 
 
