@@ -1,8 +1,9 @@
 """Stored tables in the session catalog: replace, create, scan, rewrite and drop.
 
 Tables are Parquet tables in the current database; on a cluster they live under the shared
-warehouse folder. Parquet enforces no keys, so keyed writes are done by the operators in
-``painel.operators.writes`` before rows reach these functions.
+warehouse folder. Parquet enforces no keys, so keyed writes (the catalog insert in
+``painel.plans.films``, the rate edits in ``painel.plans.rates``) settle keys before rows reach
+these functions.
 """
 
 from __future__ import annotations
