@@ -430,3 +430,31 @@ DROP_STORED_TABLE_SQL = """
 SELECT * FROM (VALUES (1, 'film_catalog_copy', true, true), (2, 'film_catalog_copy', false, false))
   AS t(attempt, table_name, existed, dropped)
 """
+
+
+def film_catalog_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load date of the stored catalog: films, and how many carry each legacy defect
+    (a leading ':' in the director, the 'N, /, A' category, no title, no rating), to track
+    the clean-up of rows stored by older loads. One aggregate pass."""
+    catalog = read_table(spark, data_dir, "film_catalog")
+
+    def flag(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    return catalog.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("films"),
+        flag(F.col("direcao").startswith(":")).alias("colon_director"),
+        flag(F.col("categoria") == F.lit("N, /, A")).alias("legacy_category"),
+        flag(F.col("titulo").isNull()).alias("no_title"),
+        flag(F.col("nota").isNull()).alias("no_rating"),
+    )
+
+
+FILM_CATALOG_QUALITY_SQL = """
+SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS films,
+       count(*) FILTER (WHERE starts_with(direcao, ':')) AS colon_director,
+       count(*) FILTER (WHERE categoria = 'N, /, A') AS legacy_category,
+       count(*) FILTER (WHERE titulo IS NULL) AS no_title,
+       count(*) FILTER (WHERE nota IS NULL) AS no_rating
+FROM film_catalog GROUP BY 1
+"""

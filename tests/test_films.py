@@ -28,6 +28,7 @@ CASES = [
     (films.genre_counts, films.GENRE_COUNTS_SQL),
     (films.export_film_catalog_csv, films.EXPORT_FILM_CATALOG_CSV_SQL),
     (films.drop_stored_table, films.DROP_STORED_TABLE_SQL),
+    (films.film_catalog_quality, films.FILM_CATALOG_QUALITY_SQL),
 ]
 
 
