@@ -41,6 +41,7 @@ def test_job_matches_sql(spark, request, folder, job, sql):
 
 # --- the parser -------------------------------------------------------------------------------
 
+# Made-up listing and detail pages for the test, with deliberately broken markup.
 LISTING = """<html><body><script>var s='</p><div class="card entity-card entity-card-list cf">';</script>
 <div class="card entity-card entity-card-list cf">
   <a class="meta-title-link" href="/f/1/"> Maré Alta </a><span class="stareval-note">4,5</span>

@@ -45,6 +45,7 @@ def test_candidate_order_outranks_column_order():
 
 
 def test_cost_text_parsing(spark):
+    # Made-up cost texts for the test, including deliberately malformed ones.
     df = spark.createDataFrame([(" 1.5 ",), ("$1,200",), ("1d",), ("NaN",), ("",), (None,), ("R$ 250",), ("-2e3",)],
                                "t string")
     assert [r[0] for r in df.select(to_number("t")).collect()] == [1.5, None, None, None, None, None, None, -2000.0]

@@ -19,6 +19,7 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(He
 PLAIN = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 WHITE = "\t\n\x0b\x0c\r \x85\xa0                　"
 
+# Generated number texts, plus made-up malformed ones.
 texts = st.one_of(
     st.from_regex(r"\A[ \t]?[+-]?[0-9]{1,6}(\.[0-9]{0,4})?([eE][+-]?[0-9]{1,2})?[ \t\n]?\Z"),
     st.sampled_from(["$1,200", "1d", "NaN", "", "R$ 250", "3,42", "inf", ".5", "5.", "-", "1e", " 95.5 "]),

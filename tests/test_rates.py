@@ -49,6 +49,7 @@ def test_day_first_dates(spark):
 
 
 def test_series_with_a_bad_date_is_rejected_whole(spark):
+    # Made-up observations for the test, one with an impossible date.
     points = spark.createDataFrame(
         [("a", "1/3/2011", 1.0, T0), ("a", "31/02/2011", 2.0, T0), ("b", "1/3/2011", 3.0, T0),
          ("b", "2/3/2011", None, T0), ("b", "", 7.0, T0)], POINTS_SCHEMA)
@@ -84,6 +85,7 @@ def test_constant_y_nulls_only_r(spark):
 
 
 def test_edits_never_insert_and_latest_numeric_wins(spark):
+    # Made-up edit requests for the test, some with deliberately malformed values and months.
     monthly = spark.createDataFrame([("s", "2020-05", 1.0, 3), ("s", "2020-06", 2.0, 3)],
                                     "series string, mes string, valor double, n_obs bigint")
     edits = spark.createDataFrame(
