@@ -16,7 +16,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from painel.functions.numbers import round_even, to_number
 from painel.functions.text import decimal_comma, prefix_url, strip
@@ -24,7 +24,7 @@ from painel.operators.aggregates import rounded_histogram, value_counts
 from painel.operators.extraction import extract_cards, extract_details
 from painel.operators.ordering import global_offsets
 from painel.session import fresh_dir
-from painel.sources.catalog import append_table, drop_table, replace_table
+from painel.sources.catalog import append_table, drop_table, ensure_table, replace_table
 from painel.sources.csv import read_quoted_csv, write_quoted_csv
 from painel.sources.parquet import read_table
 
@@ -39,6 +39,12 @@ NO_GENRES = ["N/A", "N, /, A"]
 NO_DIRECTOR = "N/A"
 
 CATALOG_COLUMNS = ["id", "titulo", "direcao", "nota", "link", "ano", "categoria"]
+# The stored catalog as a first run creates it.
+CATALOG_SCHEMA = StructType([
+    StructField("id", LongType()), StructField("titulo", StringType()), StructField("direcao", StringType()),
+    StructField("nota", DoubleType()), StructField("link", StringType()), StructField("ano", StringType()),
+    StructField("categoria", StringType()), StructField("loaded_at", TimestampNTZType()),
+])
 
 
 def _listing_pattern(site: str) -> str:
@@ -224,7 +230,7 @@ def insert_new_films(spark: SparkSession, pages: DataFrame, export_root: str, ta
     accepted = replace_table(records(pages, site, details=details, cards=cards), f"{table}_records")
     replace_table(rejects(pages, site, cards=cards), f"{table}_rejects")
     export_catalog_csv(accepted, export_root, run_date)
-    catalog = spark.table(table)
+    catalog = ensure_table(spark, table, CATALOG_SCHEMA)
     max_id = catalog.agg(F.max("id")).first()[0]
     start_id = (max_id if max_id is not None else 0) + 1
     batch = replace_table(new_catalog_rows(accepted, catalog, start_id), f"{table}_new")

@@ -10,6 +10,7 @@ import datetime
 import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from painel.operators import html as h
@@ -208,3 +209,11 @@ def test_drop_refuses_names_outside_the_allow_list(spark, sf001):
     with pytest.raises(TableNotAllowed):
         drop_table(spark, "keep_me; DROP TABLE x", allowed=["keep_me; DROP TABLE x"])
     assert spark.catalog.tableExists("keep_me")
+
+
+def test_first_run_creates_the_catalog(spark, sf001, scratch_dir):
+    spark.sql("DROP TABLE IF EXISTS fresh_catalog")
+    pages = spark.read.parquet(f"{sf001}/film_pages.parquet")
+    batch = films.insert_new_films(spark, pages, scratch_dir, table="fresh_catalog")
+    assert batch.count() == spark.table("fresh_catalog").count() > 0
+    assert batch.agg(F.min("id")).first()[0] == 1
