@@ -190,13 +190,12 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: lis
     interpolated linearly between the two nearest ranks as Spark's ``percentile`` does, so
     the median of an even count is the mean of the two middle values.
 
-    No group is gathered into one task: rows are first counted per (group, value), the
-    counts are numbered per group by a distributed prefix sum over range partitions, and only
-    the values at the target ranks are kept. Returns one row per group with ``n`` and one
-    column per name.
+    No group is gathered into one task. Rows are counted per (group, value); the counts are
+    range-partitioned by (group, value) and totalled per partition and group; prefix sums of
+    those totals (a few rows per group) tell which partition holds each target rank, and only
+    the rows of those partitions are numbered to pick the values. Returns one row per group
+    with ``n`` and one column per name.
     """
-    from painel.operators.ordering import grouped_offsets
-
     whole = not by
     if whole:
         # The whole table is one group.
@@ -207,25 +206,44 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: lis
         .groupBy(*[k.alias(c) for k, c in zip(keys, by)], F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    joined = grouped_offsets(counts, by, [F.col("_v")], "_c", "_start", total_col="_n")
+    group = [F.col(c) for c in by]
+    ranged = counts.orderBy(*group, F.col("_v")).withColumn("_part", F.spark_partition_id())
+    totals = ranged.groupBy("_part", *by).agg(F.sum("_c").alias("_pt"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.withColumn("_ps", F.coalesce(F.sum("_pt").over(before), F.lit(0))).withColumn(
+        "_n", F.sum("_pt").over(Window.partitionBy(*group))
+    )
 
-    def holds(rank: Column) -> Column:
-        return (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))
+    def rank_bounds(i: int, p: float):
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        return pos, F.floor(pos), F.ceil(pos)
 
-    aggs, picks = [], []
+    def in_range(rank: Column, start: Column, size: Column) -> Column:
+        return (start <= rank) & (rank < start + size)
+
+    # The partitions of each group that hold a target rank: at most two per percentile.
+    holding = None
     for i, p in enumerate(percentages):
-        pos = (F.col("_n") - 1) * F.lit(float(p))
-        lo, hi = F.floor(pos), F.ceil(pos)
-        picks.append(holds(lo) | holds(hi))
+        _, lo, hi = rank_bounds(i, p)
+        cond = in_range(lo, F.col("_ps"), F.col("_pt")) | in_range(hi, F.col("_ps"), F.col("_pt"))
+        holding = cond if holding is None else holding | cond
+    targets = starts.where(holding).select(
+        F.col("_part").alias("_tpart"), *[F.col(c).alias(f"_tk{i}") for i, c in enumerate(by)], "_ps", "_n"
+    )
+    cond = [F.col("_part") == F.col("_tpart")] + [F.col(c).eqNullSafe(F.col(f"_tk{i}")) for i, c in enumerate(by)]
+    near = ranged.join(targets, cond, "inner").drop("_tpart", *[f"_tk{i}" for i in range(len(by))])
+    within = Window.partitionBy("_part", *group).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = near.withColumn("_start", F.col("_ps") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
+
+    aggs = []
+    for i, p in enumerate(percentages):
+        pos, lo, hi = rank_bounds(i, p)
         aggs += [
-            F.max(F.when(holds(lo), F.col("_v"))).alias(f"_lo{i}"),
-            F.max(F.when(holds(hi), F.col("_v"))).alias(f"_hi{i}"),
+            F.max(F.when(in_range(lo, F.col("_start"), F.col("_c")), F.col("_v"))).alias(f"_lo{i}"),
+            F.max(F.when(in_range(hi, F.col("_start"), F.col("_c")), F.col("_v"))).alias(f"_hi{i}"),
             F.max(pos).alias(f"_pos{i}"),
         ]
-    keep = picks[0]
-    for p in picks[1:]:
-        keep = keep | p
-    picked = joined.where(keep).groupBy(*by).agg(F.max("_n").alias("n"), *aggs)
+    picked = numbered.groupBy(*by).agg(F.max("_n").alias("n"), *aggs)
     outs = []
     for i, name in enumerate(names):
         pos, lo_v, hi_v = F.col(f"_pos{i}"), F.col(f"_lo{i}"), F.col(f"_hi{i}")

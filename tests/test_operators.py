@@ -67,3 +67,17 @@ def test_exact_percentiles_match_spark_on_a_skewed_table(spark):
     want = {r["g"]: (r["n"], r["m"], r["q"][1]) for r in df.groupBy("g").agg(
         F.count("v").alias("n"), F.median("v").alias("m"), F.percentile("v", [0.5, 0.9]).alias("q")).collect()}
     assert got == want
+
+
+def test_grouped_offsets_match_a_running_sum_per_group(spark):
+    from painel.operators.ordering import grouped_offsets
+
+    rng = random.Random(8)
+    rows = [("hot" if i % 3 == 0 else (None if i % 7 == 0 else f"g{i % 5}"), i, rng.randrange(1, 9)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, k long, w long").repartition(5)
+    got = {(r["g"], r["k"]): r["offset"] for r in grouped_offsets(df, ["g"], [F.col("k")], "w").collect()}
+    want, running = {}, {}
+    for g, k, w in sorted(rows, key=lambda t: ((t[0] is not None, t[0] or ""), t[1])):
+        want[(g, k)] = running.get(g, 0)
+        running[g] = running.get(g, 0) + w
+    assert got == want
