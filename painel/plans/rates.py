@@ -111,7 +111,8 @@ def rate_correlation_fit(spark: SparkSession, data_dir: str, x_series: str = POL
     )
     x = v.where(F.col("series") == x_series).groupBy("mes").agg(F.avg("valor").alias("x"))
     y = v.where(F.col("series") == y_series).select("mes", F.col("valor").alias("y")).distinct()
-    joined = y.join(x, "mes", "inner")
+    # x has at most one row per calendar month, a proven bound, so it is broadcast.
+    joined = y.join(F.broadcast(x), "mes", "inner")
     # The joined table has one row per month and value, so one window over it is small.
     fit = fit_columns("x", "y", window=Window.partitionBy())
     return joined.select(
@@ -130,8 +131,9 @@ def series_fit_on_selic(spark: SparkSession, data_dir: str, x_series: str = POLI
     x = monthly.where(F.col("series") == x_series).select("mes", F.col("valor").alias("x"))
     y = monthly.where(F.col("series") != x_series).select("series", "mes", F.col("valor").alias("y"))
     fit = fit_columns("x", "y")
+    # x has at most one row per calendar month, a proven bound, so it is broadcast.
     return (
-        y.join(x, "mes", "inner")
+        y.join(F.broadcast(x), "mes", "inner")
         .groupBy("series")
         .agg(fit["n"].alias("months"), fit["slope"].alias("slope"), fit["intercept"].alias("intercept"),
              fit["r"].alias("r"))
