@@ -63,3 +63,16 @@ def test_regional_sums_aggregate_before_joining(spark, sf001):
     first_agg = text.index("HashAggregate")
     assert "partial_sum(total_litres_of_pure_alcohol" in text
     assert first_agg < text.rindex("Join")
+
+
+PAIR_FREE_JOBS = NATIVE_JOBS + [
+    listings.listing_cost_outliers, listings.neighbourhood_centroids, rates.rate_monthly_gaps,
+    rates.rate_monthly_changes, drinks.drink_measure_correlations, drinks.drink_report_duplicates,
+    films.film_records, films.film_extraction_rejects,
+]
+
+
+@pytest.mark.parametrize("job", PAIR_FREE_JOBS, ids=[j.__name__ for j in PAIR_FREE_JOBS])
+def test_no_cartesian_or_nested_loop_joins(spark, sf001, job):
+    text = plan(job(spark, sf001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
