@@ -12,12 +12,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table. A missing table fails here, before any job work starts."""
+    """Read one input table, stored as ``<name>.parquet`` (a file or a folder of files) or as
+    a plain ``<name>`` folder. A missing table fails here, before any job work starts."""
     path = table_path(data_dir, name)
     try:
         return spark.read.parquet(path)
-    except AnalysisException as exc:
-        raise FileNotFoundError(f"input table {name!r} not found at {path}") from exc
+    except AnalysisException as first:
+        plain = f"{data_dir.rstrip('/')}/{name}"
+        try:
+            return spark.read.parquet(plain)
+        except AnalysisException:
+            raise FileNotFoundError(f"input table {name!r} not found at {path} or {plain}") from first
 
 
 def stream_source_glob(data_dir: str, name: str) -> str:

@@ -27,3 +27,10 @@ def test_latin1_text_and_blank_versus_null(spark, scratch_dir):
     rows = read_csv(spark, path, schema="row_id long, name_alias string, notes string", encoding="ISO-8859-1")
     got = {r["row_id"]: (r["name_alias"], r["notes"]) for r in rows.collect()}
     assert got == {1: ("José Ção", ""), 2: ('Ana, a "Rápida"', None), 3: (" padded ", "line\nbreak")}
+
+
+def test_tables_may_be_plain_folders(spark, sf001, scratch_dir):
+    from painel.plans import drinks
+
+    spark.read.parquet(f"{sf001}/drink_reports.parquet").write.parquet(os.path.join(scratch_dir, "drink_reports"))
+    assert drinks.serving_means(spark, scratch_dir).count() == 3
