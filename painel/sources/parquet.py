@@ -29,7 +29,7 @@ def stream_source_glob(data_dir: str, name: str) -> str:
     """A path glob that a file stream source accepts for table ``name``.
 
     File stream sources list a folder or a glob; a bare file path is refused. The brace
-    glob matches the table's file or folder exactly, and new files dropped into a folder
-    form later micro-batches.
+    glob matches the table's ``<name>.parquet`` file or folder, or a plain ``<name>`` folder,
+    and new files dropped into a folder form later micro-batches.
     """
-    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet,{name}}}"

@@ -34,3 +34,11 @@ def test_tables_may_be_plain_folders(spark, sf001, scratch_dir):
 
     spark.read.parquet(f"{sf001}/drink_reports.parquet").write.parquet(os.path.join(scratch_dir, "drink_reports"))
     assert drinks.serving_means(spark, scratch_dir).count() == 3
+
+
+def test_streams_read_plain_folders_too(spark, sf001, scratch_dir):
+    from painel.streaming import drinks as sdrinks
+
+    reports = spark.read.parquet(f"{sf001}/drink_reports.parquet")
+    reports.write.parquet(os.path.join(scratch_dir, "drink_reports"))
+    assert sdrinks.stream_drink_reports_load(spark, scratch_dir).count() == reports.count()
