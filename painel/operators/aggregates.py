@@ -196,6 +196,10 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: lis
     the rows of those partitions are numbered to pick the values. Returns one row per group
     with ``n`` and one column per name.
     """
+    if len(percentages) != len(names) or not percentages:
+        raise ValueError("give one output name per percentage")
+    if any(not 0.0 <= float(p) <= 1.0 for p in percentages):
+        raise ValueError(f"percentages must lie in [0, 1]: {percentages}")
     whole = not by
     if whole:
         # The whole table is one group.

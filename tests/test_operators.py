@@ -81,3 +81,18 @@ def test_grouped_offsets_match_a_running_sum_per_group(spark):
         want[(g, k)] = running.get(g, 0)
         running[g] = running.get(g, 0) + w
     assert got == want
+
+
+def test_exact_percentiles_refuse_bad_arguments(spark):
+    import pytest
+
+    from painel.operators.aggregates import exact_percentiles
+
+    df = spark.createDataFrame([(1.0,)], "v double")
+    with pytest.raises(ValueError):
+        exact_percentiles(df, "v", [], [1.5], ["x"])
+    with pytest.raises(ValueError):
+        exact_percentiles(df, "v", [], [0.5], [])
+    edge = {r["lo"]: r["hi"] for r in exact_percentiles(
+        spark.createDataFrame([(3.0,), (1.0,), (2.0,)], "v double"), "v", [], [0.0, 1.0], ["lo", "hi"]).collect()}
+    assert edge == {1.0: 3.0}
