@@ -1,7 +1,9 @@
 """Stored tables in the session catalog: replace, create, scan, rewrite and drop.
 
-Tables are Parquet tables in the current database; on a cluster they live under the shared
-warehouse folder. Parquet enforces no keys, so keyed writes (the catalog insert in
+Tables are Parquet tables in the current database at ``<warehouse>/<name>``, named by an
+explicit location so that a table written by an earlier session (whose catalog has since gone,
+as with Spark's in-memory catalog) is taken over rather than refused; on a cluster the
+warehouse is a shared folder. Parquet enforces no keys, so keyed writes (the catalog insert in
 ``painel.plans.films``, the rate edits in ``painel.plans.rates``) settle keys before rows reach
 these functions.
 """
@@ -36,29 +38,35 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(check_name(name))
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where stored table ``name`` keeps its files: ``<warehouse>/<name>``."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + check_name(name)
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Replace the rows and the schema of stored table ``name`` with ``df``; returns the
     stored table. ``df`` must not read ``name`` itself (use :func:`rewrite_table`)."""
-    check_name(name)
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    df.sparkSession.catalog.refreshTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    location = table_location(spark, name)
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def ensure_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    """The stored table ``name``: registered over its folder when an earlier session wrote it,
+    else created empty with ``schema``."""
+    if not spark.catalog.tableExists(check_name(name)):
+        spark.catalog.createTable(name, path=table_location(spark, name), source="parquet", schema=schema)
+    return spark.table(name)
 
 
 def append_table(df: DataFrame, name: str) -> None:
     """Append ``df`` to stored table ``name``, creating it when absent."""
-    check_name(name)
+    ensure_table(df.sparkSession, name, df.schema)
     df.write.mode("append").format("parquet").saveAsTable(name)
 
 
-def ensure_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-    """Create an empty stored table with ``schema`` unless one already exists."""
-    check_name(name)
-    if not spark.catalog.tableExists(name):
-        spark.createDataFrame([], schema).write.format("parquet").saveAsTable(name)
-    return spark.table(name)
-
-
 def scan(spark: SparkSession, name: str, allowed: list[str] | None = None) -> DataFrame:
     """The whole stored table ``name``; refused when outside the allow-list or absent."""
     check_name(name, allowed)
@@ -76,10 +84,11 @@ def rewrite_table(df: DataFrame, name: str) -> DataFrame:
     """
     check_name(name)
     spark = df.sparkSession
+    # A fresh name, so the staging table's own folder is new and dropping it removes its files.
     staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").format("parquet").saveAsTable(staging)
     try:
-        spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(name)
+        replace_table(spark.table(staging), name)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS `{staging}`")
     return spark.table(name)
@@ -94,6 +103,9 @@ def drop_table(spark: SparkSession, name: str, allowed: list[str] | None = None)
     check_name(name, allowed)
     existed = spark.catalog.tableExists(name)
     if existed:
+        # Stored tables name their folder explicitly, so their rows are emptied before the
+        # catalog entry goes; dropping alone would leave the files behind.
+        replace_table(spark.createDataFrame([], spark.table(name).schema), name)
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
     dropped = existed and not spark.catalog.tableExists(name)
     return existed, dropped

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from painel.sources.catalog import replace_table
+
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving under ``source`` (folder or glob)."""
@@ -20,7 +22,7 @@ def overwrite_each_batch(table: str):
     mode the batch is the whole aggregate, so a replayed batch writes the same rows again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(table)
+        replace_table(batch, table)
 
     return write
 

@@ -35,7 +35,7 @@ def monthly_means_stream(spark: SparkSession, source: str, schema: StructType, t
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(table)
+        replace_table(batch, table)
 
     q_means = (means.writeStream.outputMode("complete").foreachBatch(write)
                .option("checkpointLocation", checkpoint + "/means").trigger(availableNow=True).start())
@@ -75,7 +75,7 @@ def edits_stream(spark: SparkSession, source: str, schema: StructType, base_tabl
             "series", "mes", F.coalesce("_new", "valor").alias("valor"), "n_obs",
             F.col("_new").isNotNull().alias("edited"),
         )
-        applied.write.mode("overwrite").format("parquet").saveAsTable(table)
+        replace_table(applied, table)
 
     replace_table(base.select("series", "mes", "valor", "n_obs", F.lit(False).alias("edited")), table)
     query = (winners.writeStream.outputMode("complete").foreachBatch(write)
