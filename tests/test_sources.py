@@ -42,3 +42,19 @@ def test_streams_read_plain_folders_too(spark, sf001, scratch_dir):
     reports = spark.read.parquet(f"{sf001}/drink_reports.parquet")
     reports.write.parquet(os.path.join(scratch_dir, "drink_reports"))
     assert sdrinks.stream_drink_reports_load(spark, scratch_dir).count() == reports.count()
+
+
+def test_tables_left_by_an_earlier_session_are_taken_over(spark):
+    from painel.sources.catalog import append_table, ensure_table, replace_table
+
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    replace_table(first, "carried_over")
+    # Forget the catalog entry but keep the files, as a new session with its own catalog would.
+    spark.sql("DROP TABLE carried_over")
+    assert sorted(r["id"] for r in ensure_table(spark, "carried_over", first.schema).collect()) == [1, 2]
+    spark.sql("DROP TABLE carried_over")
+    append_table(spark.createDataFrame([(3, "c")], "id long, v string"), "carried_over")
+    assert sorted(r["id"] for r in spark.table("carried_over").collect()) == [1, 2, 3]
+    spark.sql("DROP TABLE carried_over")
+    replaced = replace_table(spark.createDataFrame([(9, "z")], "id long, v string"), "carried_over")
+    assert [r["id"] for r in replaced.collect()] == [9]
