@@ -38,7 +38,7 @@ LABEL = rf"^(?:\w+\s{{0,3}}[=:]\s{{0,3}}[\"']?|(?:{TITLES})\.? )"
 #: Letters stay vowels or consonants of their script, which keeps surrogate names readable.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 ALPHABETS = ["0123456789", *LETTERS, *(letters.replace("ß", "").upper() for letters in LETTERS)]
-KIND_ALPHABETS = {"secret": ["0123456789abcdef"]}
+HEXADECIMAL = "0123456789abcdef"
 
 
 def kind_of(entity: Column) -> Column:
@@ -55,35 +55,41 @@ def kind_of(entity: Column) -> Column:
     )
 
 
-def _step(key: str, kind: str, before: Column) -> Column:
+def _step(key: Column, before: Column) -> Column:
     """A number from the key and the letters and digits before a character, in any format."""
     plain = F.regexp_replace(F.lower(before), r"[^\p{L}\p{N}]", "")
-    return F.conv(F.substring(F.sha2(F.concat(F.lit(f"{key}/{kind}/"), plain), 256), 1, 8), 16, 10).cast("long")
+    return F.conv(F.substring(F.sha2(F.concat(key, F.lit("/"), plain), 256), 1, 8), 16, 10).cast("long")
 
 
-def _moved(text: Column, key: str, kind: str) -> Column:
+def _moved(text: Column, key: Column, hexadecimal: Column) -> Column:
     """``text`` with each character moved within its alphabet; others stay.
 
     A character's step depends only on what precedes it, so two texts first differ where they
     differed before.
     """
+    letters = "".join(ALPHABETS)
+    starts = F.lit([letters.index(alphabet) for alphabet in ALPHABETS for _ in alphabet])
+    sizes = F.lit([len(alphabet) for alphabet in ALPHABETS for _ in alphabet])
+
+    def within(alphabet: str, at: Column, start: Column, size: Column, step: Column) -> Column:
+        return F.substr(F.lit(alphabet), ((at - start - 1 + step) % size + start + 1).cast("int"), F.lit(1))
 
     def move(letter: Column, place: Column) -> Column:
-        step = _step(key, kind, F.substr(text, F.lit(1), place))
-        moves = F.lit(None).cast("string")
-        for alphabet in reversed(KIND_ALPHABETS.get(kind, ALPHABETS)):
-            at = F.instr(F.lit(alphabet), letter)
-            moved = F.substr(F.lit(alphabet), ((at - 1 + step) % len(alphabet) + 1).cast("int"), F.lit(1))
-            moves = F.when(at > 0, moved).otherwise(moves)
-        return F.coalesce(moves, letter)
+        step = _step(key, F.substr(text, F.lit(1), place))
+        digit, at = F.instr(F.lit(HEXADECIMAL), letter), F.instr(F.lit(letters), letter)
+        return (
+            F.when(hexadecimal & (digit > 0), within(HEXADECIMAL, digit, F.lit(0), F.lit(len(HEXADECIMAL)), step))
+            .when(at > 0, within(letters, at, F.get(starts, at - 1), F.get(sizes, at - 1), step))
+            .otherwise(letter)
+        )
 
     return F.array_join(F.transform(F.split(text, ""), move), "")
 
 
-def _both_ways(text: Column, key: str, kind: str) -> Column:
+def _both_ways(text: Column, key: Column, hexadecimal: Column) -> Column:
     """Moved forwards, then backwards, so that equal beginnings or ends do not show."""
-    forwards = _once(text, lambda part: F.reverse(_moved(part, key, kind)))
-    return F.reverse(_once(forwards, lambda part: _moved(part, f"{key}/back", kind)))
+    forwards = _once(text, lambda part: F.reverse(_moved(part, key, hexadecimal)))
+    return F.reverse(_once(forwards, lambda part: _moved(part, F.concat(key, F.lit("/back")), hexadecimal)))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -94,7 +100,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _octets(address: Column, key: str) -> Column:
     parts = F.split(address, r"\.")
     return F.array_join(F.transform(parts, lambda part, place: (
-        (part.cast("int") + _step(key, "ip", F.array_join(F.slice(parts, F.lit(1), place), "x"))) % 256).cast("string")), ".")
+        (part.cast("int") + _step(F.lit(f"{key}/ip"), F.array_join(F.slice(parts, F.lit(1), place), "x"))) % 256).cast("string")), ".")
 
 
 def _valid_card(digits: Column) -> Column:
@@ -115,23 +121,29 @@ def surrogate(entity: Column, key: str) -> Column:
     gender.
     """
     kind = kind_of(entity)
-    last = F.substr(entity, F.length(entity), F.lit(1))
-    rest = F.substr(entity, F.lit(1), F.length(entity) - 1)
-    label = F.regexp_extract(entity, LABEL, 0)
     domain = F.regexp_extract(entity, r"@(.*)\.", 1)
-    code = F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)", 0)
-    address = F.concat(_both_ways(F.substring_index(entity, "@", 1), key, "email"), F.lit("@"),
-                       _both_ways(domain, key, "domain"), F.lit("."), F.substring_index(entity, ".", -1))
-    return (
-        F.when(kind == "email", address)
-        .when(kind == "ip", _octets(entity, key))
-        .when(kind == "phone", F.concat(code, _both_ways(F.substr(entity, F.length(code) + 1), key, "phone")))
-        .when(kind == "card", _valid_card(F.concat(_both_ways(rest, key, "card"), last)))
-        .when(kind == "access_key", F.concat(F.substring(entity, 1, 4), _both_ways(F.substr(entity, F.lit(5)), key, "access_key")))
-        .when(kind == "secret", F.concat(label, _both_ways(F.substr(entity, F.length(label) + 1), key, "secret")))
-        .when(kind == "name", F.concat(label, _both_ways(F.substr(rest, F.length(label) + 1), key, "name"), last))
-        .otherwise(_both_ways(entity, key, "ssn"))
+    head = (
+        F.when(kind == "phone", F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)", 0))
+        .when(kind == "access_key", F.substring(entity, 1, 4))
+        .when(kind.isin("secret", "name"), F.regexp_extract(entity, LABEL, 0))
+        .otherwise("")
     )
+    tail = F.when(kind == "email", F.concat(F.lit("@"), domain, F.lit("."), F.substring_index(entity, ".", -1))).when(
+        kind.isin("card", "name"), F.substr(entity, F.length(entity), F.lit(1))).otherwise("")
+
+    def mended(parts: Column) -> Column:
+        body = F.substr(entity, F.length(parts.head) + 1, F.length(entity) - F.length(parts.head) - F.length(parts.tail))
+        moved = F.concat(parts.head, _both_ways(body, F.concat(F.lit(f"{key}/"), parts.kind), parts.kind == "secret"))
+        address = F.concat(moved, F.lit("@"), _both_ways(domain, F.lit(f"{key}/domain"), F.lit(False)), F.lit("."),
+                           F.substring_index(entity, ".", -1))
+        return (
+            F.when(parts.kind == "ip", _octets(entity, key))
+            .when(parts.kind == "email", address)
+            .when(parts.kind == "card", _valid_card(F.concat(moved, parts.tail)))
+            .otherwise(F.concat(moved, parts.tail))
+        )
+
+    return _once(F.struct(kind.alias("kind"), head.alias("head"), tail.alias("tail")), mended)
 
 
 def replace_entities(documents: DataFrame, key: str) -> DataFrame:
@@ -167,7 +179,8 @@ def surrogate_clashes(documents: DataFrame, key: str) -> DataFrame:
         return F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}]", " ")
 
     pairs = entities.distinct().select(
-        kind_of(F.col("entity")).alias("kind"), plain(F.col("entity")).alias("entity"), plain(surrogate(F.col("entity"), key)).alias("surrogate"))
+        kind_of(F.col("entity")).alias("kind"), plain(F.col("entity")).alias("original"),
+        plain(surrogate(F.col("entity"), key)).alias("surrogate"))
     return pairs.distinct().groupBy("kind", "surrogate").count().where("count > 1").drop("count")
 
 
