@@ -20,9 +20,9 @@ def line_digests(texts: DataFrame, min_words: int) -> DataFrame:
     def digests(batch: pa.RecordBatch) -> Iterator[dict]:
         rows = []
         for doc_id, text_id, text in zip(batch["doc_id"].to_pylist(), batch["text_id"].to_pylist(), batch["text"].to_pylist()):
-            first = 0
+            first, end = 0, len(text.encode("utf-8", "replace"))
             for line in text.split("\n"):
-                last, words = first + len(line.encode("utf-8", "replace")) + 1, line.lower().split()
+                last, words = min(first + len(line.encode("utf-8", "replace")) + 1, end), line.lower().split()
                 if len(words) >= min_words:
                     digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
                     high, low = (int.from_bytes(part, "big", signed=True) for part in (digest[:8], digest[8:]))

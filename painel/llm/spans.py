@@ -17,7 +17,8 @@ def keyed(documents: DataFrame) -> DataFrame:
     same document, and each of them gets that document's ranges.
     """
     text = F.coalesce("text", F.lit(""))
-    return documents.select("doc_id", F.xxhash64(text).alias("text_id"), text.alias("text"))
+    short = F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFF))  # it goes with every range, so it is small
+    return documents.select("doc_id", short.alias("text_id"), text.alias("text"))
 
 
 def with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:

@@ -85,19 +85,20 @@ def _spans(texts: DataFrame, size: int, sample: int) -> DataFrame:
 
 
 def _strings(texts: DataFrame, size: int) -> DataFrame:
-    """Two hashes of every string inside ``ranges``, with its start."""
+    """96 bits of hashes of every string inside ``ranges``, with its start."""
 
     def hashed(batch: pa.RecordBatch) -> Iterator[dict]:
         parts, owners = [], []
         for row, (text, ranges) in enumerate(zip(batch["text"].cast(pa.binary()), batch["ranges"].to_pylist())):
             data = np.frombuffer(text.as_py(), np.uint8)
             first = np.unique(np.concatenate([np.arange(r["first"], r["last"] - size + 1) for r in ranges]))
-            parts.append([*(Hashes(data, base).of(first, first + size).view(np.int64) for base in BASES), first, first + size])
+            high, low = (Hashes(data, base).of(first, first + size) for base in BASES)
+            parts.append([high.view(np.int64), (low >> np.uint64(32)).astype(np.int64), first])
             owners.append(np.full(len(first), row))
         rows = np.concatenate(owners or [np.empty(0, np.int64)])
-        yield _columns(parts, ["high", "low", "first", "last"]) | {n: batch[n].take(pa.array(rows)) for n in ("doc_id", "text_id")}
+        yield _columns(parts, ["high", "low", "first"]) | {n: batch[n].take(pa.array(rows)) for n in ("doc_id", "text_id")}
 
-    return map_batches(texts, hashed, "high long, low long, first long, last long, doc_id long, text_id long")
+    return map_batches(texts, hashed, "high long, low long, first long, doc_id long, text_id long")
 
 
 def repeated_substrings(documents: DataFrame, size: int = 100, sample: int = 32) -> DataFrame:
@@ -120,7 +121,8 @@ def repeated_substrings(documents: DataFrame, size: int = 100, sample: int = 32)
     found = durable(spans.where("later or differ").select("doc_id", "text_id", "first", "last", "later"))
     strings = _strings(with_ranges(texts, found.where("not later"), "inner"), size)
     again = F.rank().over(Window.partitionBy("high", "low").orderBy("doc_id", "first")) > 1
-    repeated = strings.withColumn("later", again).where("later").select("doc_id", "text_id", "first", "last")
+    repeated = strings.withColumn("later", again).where("later").select(
+        "doc_id", "text_id", "first", (F.col("first") + size).alias("last"))
     return with_ranges(texts, found.where("later").drop("later").unionByName(repeated), "left")
 
 
