@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from painel.session import durable
 from painel.functions.numbers import round_even
 
 # A variable counts as constant when its population standard deviation is at most this
@@ -100,9 +101,12 @@ def summary(df: DataFrame, value: str, digits: int = 2, count_name: str = "rows"
     c = F.col(value)
     keys = by or ["_all"]
     base = df.withColumn("_all", F.lit(0)) if not by else df
-    main = base.groupBy(*keys).agg(
+    # Without keys the aggregate is global, which gives a row for an empty table too.
+    main = (base.groupBy(*keys) if by else base).agg(
         F.count(F.lit(1)).alias(count_name), F.avg(c).alias("_mean"), F.min(c).alias("_min"), F.max(c).alias("_max")
     )
+    if not by:
+        main = main.withColumn("_all", F.col(count_name) * 0)
     medians = exact_percentiles(base, value, keys, [0.5], ["_median"]).drop("n")
     renamed = medians.select(*[F.col(k).alias(f"_mk{i}") for i, k in enumerate(keys)], "_median")
     if not by:
@@ -211,7 +215,8 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: lis
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     group = [F.col(c) for c in by]
-    ranged = counts.orderBy(*group, F.col("_v")).withColumn("_part", F.spark_partition_id())
+    # Written once, so that the totals and the numbering see the same partitions.
+    ranged = durable(counts.orderBy(*group, F.col("_v")).withColumn("_part", F.spark_partition_id()))
     totals = ranged.groupBy("_part", *by).agg(F.sum("_c").alias("_pt"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.withColumn("_ps", F.coalesce(F.sum("_pt").over(before), F.lit(0))).withColumn(

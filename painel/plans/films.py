@@ -24,7 +24,7 @@ from painel.operators.aggregates import rounded_histogram, value_counts
 from painel.operators.extraction import extract_cards, extract_details
 from painel.operators.ordering import global_offsets
 from painel.session import fresh_dir
-from painel.sources.catalog import append_table, drop_table, ensure_table, replace_table
+from painel.sources.catalog import append_table, drop_table, ensure_table, replace_table, table_exists
 from painel.sources.csv import read_quoted_csv, write_quoted_csv
 from painel.sources.parquet import read_table
 
@@ -64,7 +64,7 @@ def classified(pages: DataFrame, site: str = SITE) -> DataFrame:
     return pages.withColumn(
         "kind", F.when(listing, "listing").when(detail, "detail").otherwise("other")
     ).withColumn(
-        "page_no", F.when(listing, F.regexp_extract("url", _listing_pattern(site), 1).cast("long"))
+        "page_no", F.when(listing, F.regexp_extract("url", _listing_pattern(site), 1).try_cast("long"))
     )
 
 
@@ -83,12 +83,9 @@ def latest_fetch_keys(pages: DataFrame) -> DataFrame:
 def latest_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored fetch of every URL, all its columns, with the URL's fetch count."""
     pages = read_table(spark, data_dir, "film_pages")
-    latest = F.max_by(F.struct("page_id", "status", "fetched_at", "html"), F.struct("fetched_at", "page_id"))
-    return (
-        pages.groupBy("url")
-        .agg(latest.alias("_l"), F.count(F.lit(1)).alias("fetches"))
-        .select("url", "_l.page_id", "_l.status", "_l.fetched_at", "_l.html", "fetches")
-    )
+    # The winners are picked without their HTML, which is joined back by page_id.
+    winners = latest_fetch_keys(pages).select("page_id", "fetches")
+    return pages.join(winners, "page_id").select("url", "page_id", "status", "fetched_at", "html", "fetches")
 
 
 def card_records(pages: DataFrame, site: str = SITE, latest_only: bool = True) -> DataFrame:
@@ -244,10 +241,12 @@ def insert_new_films(spark: SparkSession, pages: DataFrame, export_root: str, ta
     return batch
 
 
-def film_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_page_extraction(spark: SparkSession, data_dir: str, resume: bool = False) -> DataFrame:
     """From stored pages to new catalog rows, starting from the given catalog: the stored
-    catalog is loaded from the ``film_catalog`` input, then new films are inserted."""
-    replace_table(read_table(spark, data_dir, "film_catalog"), CATALOG_TABLE)
+    catalog is loaded from the ``film_catalog`` input, then new films are inserted. With
+    ``resume`` the catalog already stored is kept and continued."""
+    if not (resume and table_exists(spark, CATALOG_TABLE)):
+        replace_table(read_table(spark, data_dir, "film_catalog"), CATALOG_TABLE)
     pages = read_table(spark, data_dir, "film_pages")
     return insert_new_films(spark, pages, fresh_dir(spark, "film-export"))
 

@@ -113,12 +113,12 @@ def rate_correlation_fit(spark: SparkSession, data_dir: str, x_series: str = POL
     y = v.where(F.col("series") == y_series).select("mes", F.col("valor").alias("y")).distinct()
     # x has at most one row per calendar month, a proven bound, so it is broadcast.
     joined = y.join(F.broadcast(x), "mes", "inner")
-    # The joined table has one row per month and value, so one window over it is small.
-    fit = fit_columns("x", "y", window=Window.partitionBy())
-    return joined.select(
+    fit = fit_columns("x", "y")
+    # The fit is a single row, which a scalar subquery hands to every task.
+    one = joined.agg(F.struct(*[fit[name].alias(name) for name in ("r", "slope", "intercept")])).scalar()
+    return joined.withColumn("_fit", one).select(
         "mes", "x", "y",
-        (fit["slope"] * F.col("x") + fit["intercept"]).alias("fitted"),
-        fit["r"].alias("r"), fit["slope"].alias("slope"), fit["intercept"].alias("intercept"),
+        (F.col("_fit.slope") * F.col("x") + F.col("_fit.intercept")).alias("fitted"), "_fit.r", "_fit.slope", "_fit.intercept",
     )
 
 

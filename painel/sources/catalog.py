@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,12 +36,22 @@ def check_name(name: str, allowed: list[str] | None = None) -> str:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(check_name(name))
+    """Whether ``name`` is stored; a table whose rows an earlier session wrote is registered."""
+    if spark.catalog.tableExists(check_name(name)):
+        return True
+    location = table_location(spark, name)
+    try:
+        empty = spark.read.parquet(location).isEmpty()
+    except AnalysisException:
+        return False
+    if not empty:
+        spark.catalog.createTable(name, path=location, source="parquet")
+    return not empty
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Where stored table ``name`` keeps its files: ``<warehouse>/<name>``."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + check_name(name)
+    """Where stored table ``name`` keeps its files: a folder in that of the current database."""
+    return spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri.rstrip("/") + "/" + check_name(name)
 
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
@@ -70,7 +81,7 @@ def append_table(df: DataFrame, name: str) -> None:
 def scan(spark: SparkSession, name: str, allowed: list[str] | None = None) -> DataFrame:
     """The whole stored table ``name``; refused when outside the allow-list or absent."""
     check_name(name, allowed)
-    if not spark.catalog.tableExists(name):
+    if not table_exists(spark, name):
         raise TableNotAllowed(f"table {name!r} does not exist")
     return spark.table(name)
 
@@ -101,7 +112,7 @@ def drop_table(spark: SparkSession, name: str, allowed: list[str] | None = None)
     removed it. The name is bound as a parameter, never spliced into SQL text.
     """
     check_name(name, allowed)
-    existed = spark.catalog.tableExists(name)
+    existed = table_exists(spark, name)
     if existed:
         # Stored tables name their folder explicitly, so their rows are emptied before the
         # catalog entry goes; dropping alone would leave the files behind.

@@ -19,7 +19,7 @@ def read_rate_files(spark: SparkSession, path: str) -> DataFrame:
     The series is the ``series=<name>`` folder a file sits in, or else the file's base name
     without its extension. Empty date fields read as NULL.
     """
-    raw = read_csv(spark, path, schema=RATE_FILE_SCHEMA, sep=";", keep_empty=False)
+    raw = read_csv(spark, path, schema=RATE_FILE_SCHEMA, sep=";", keep_empty=False, multi_line=False)
     file_stem = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
     series = F.col("series").cast("string") if "series" in raw.columns else file_stem
     return raw.select(series.alias("series"), empty_to_null("data").alias("data"), "valor")

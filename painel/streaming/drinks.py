@@ -28,12 +28,14 @@ def load_reports_stream(spark: SparkSession, source: str, schema: StructType, ta
     return read_table_fresh(spark, table)
 
 
-def stream_drink_reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fresh continuous load of ``drink_reports`` into ``bebidas_stream``."""
+def stream_drink_reports_load(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """A fresh continuous load of ``drink_reports`` into ``bebidas_stream``. With ``checkpoint``,
+    a folder kept between runs, the stored result is continued instead of started anew."""
     schema = read_table(spark, data_dir, "drink_reports").schema
-    replace_table(spark.createDataFrame([], schema), STREAM_TABLE)
+    if checkpoint is None:
+        replace_table(spark.createDataFrame([], schema), STREAM_TABLE)
     return load_reports_stream(spark, stream_source_glob(data_dir, "drink_reports"), schema, STREAM_TABLE,
-                               fresh_dir(spark, "stream-drink-load"))
+                               checkpoint or fresh_dir(spark, "stream-drink-load"))
 
 
 def group_totals_stream(spark: SparkSession, source: str, schema: StructType, groups: DataFrame, table: str,
@@ -57,9 +59,10 @@ def group_totals_stream(spark: SparkSession, source: str, schema: StructType, gr
     return with_shares(names.join(stored, "group_name", "left").select("group_name", "total"), "total")
 
 
-def stream_group_litre_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional litre totals and shares maintained from ``drink_reports`` as a stream."""
+def stream_group_litre_totals(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Regional litre totals and shares maintained from ``drink_reports`` as a stream. With ``checkpoint``,
+    a folder kept between runs, the stored result is continued instead of started anew."""
     schema = read_table(spark, data_dir, "drink_reports").schema
     groups = read_table(spark, data_dir, "country_groups")
     return group_totals_stream(spark, stream_source_glob(data_dir, "drink_reports"), schema, groups,
-                               TOTALS_TABLE, fresh_dir(spark, "stream-group-totals"))
+                               TOTALS_TABLE, checkpoint or fresh_dir(spark, "stream-group-totals"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from painel.plans.films import CATALOG_COLUMNS, CATALOG_TABLE, SITE, classified, judged_cards, new_catalog_rows, records
 from painel.operators.extraction import extract_details
 from painel.session import fresh_dir
-from painel.sources.catalog import append_table, ensure_table, replace_table
+from painel.sources.catalog import append_table, ensure_table, replace_table, table_exists
 from painel.sources.parquet import read_table, stream_source_glob
 from painel.streaming.common import file_stream, read_table_fresh, run_until_caught_up
 
@@ -69,10 +69,12 @@ def catalog_upsert_stream(spark: SparkSession, source: str, schema: StructType,
     return read_table_fresh(spark, table).select(*CATALOG_COLUMNS)
 
 
-def stream_film_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the given catalog and insert films from ``film_pages`` read as a stream."""
-    replace_table(read_table(spark, data_dir, "film_catalog"), CATALOG_TABLE)
-    replace_table(spark.createDataFrame([], DETAILS_SCHEMA), f"{CATALOG_TABLE}_details")
+def stream_film_catalog_upsert(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Start from the given catalog and insert films from ``film_pages`` read as a stream. With ``checkpoint``,
+    a folder kept between runs, the stored result is continued instead of started anew."""
+    if checkpoint is None or not table_exists(spark, CATALOG_TABLE):
+        replace_table(read_table(spark, data_dir, "film_catalog"), CATALOG_TABLE)
+        replace_table(spark.createDataFrame([], DETAILS_SCHEMA), f"{CATALOG_TABLE}_details")
     schema = read_table(spark, data_dir, "film_pages").schema
     return catalog_upsert_stream(spark, stream_source_glob(data_dir, "film_pages"), schema, CATALOG_TABLE,
-                                 fresh_dir(spark, "stream-film-upsert"))
+                                 checkpoint or fresh_dir(spark, "stream-film-upsert"))

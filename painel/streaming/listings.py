@@ -37,7 +37,8 @@ def city_centres_stream(spark: SparkSession, sources: dict[str, str], data_dir:
     return read_table_fresh(spark, table)
 
 
-def stream_city_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City centres maintained from both listing tables read as streams."""
+def stream_city_centroids(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """City centres maintained from both listing tables read as streams. With ``checkpoint``,
+    a folder kept between runs, the stored result is continued instead of started anew."""
     sources = {c.table: stream_source_glob(data_dir, c.table) for c in CITIES}
-    return city_centres_stream(spark, sources, data_dir, CENTRES_TABLE, fresh_dir(spark, "stream-city-centres"))
+    return city_centres_stream(spark, sources, data_dir, CENTRES_TABLE, checkpoint or fresh_dir(spark, "stream-city-centres"))

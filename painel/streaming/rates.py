@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from painel.functions.numbers import to_number
 from painel.plans.rates import VALIDATED_POINTS_SQL, EDIT_NUMBER, MONTHLY_TABLE, monthly_means, validated_points
 from painel.session import fresh_dir
-from painel.sources.catalog import replace_table
+from painel.sources.catalog import replace_table, table_exists
 from painel.sources.parquet import read_table, stream_source_glob
 from painel.streaming.common import file_stream, read_table_fresh, run_until_caught_up
 
@@ -44,13 +44,19 @@ def monthly_means_stream(spark: SparkSession, source: str, schema: StructType, t
     return read_table_fresh(spark, table)
 
 
-def stream_rate_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly means of ``rate_points`` maintained as a stream, invalid dates quarantined."""
+def stream_rate_monthly_means(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Monthly means of ``rate_points`` maintained as a stream, invalid dates quarantined. With ``checkpoint``,
+    a folder kept between runs, the stored result is continued instead of started anew."""
     schema = read_table(spark, data_dir, "rate_points").schema
-    replace_table(spark.createDataFrame([], "series string, data string, valor double, received_at timestamp_ntz"),
-                  QUARANTINE_TABLE)
+    if checkpoint is None:
+        replace_table(spark.createDataFrame([], "series string, data string, valor double, received_at timestamp_ntz"),
+                      QUARANTINE_TABLE)
     return monthly_means_stream(spark, stream_source_glob(data_dir, "rate_points"), schema, MEANS_TABLE,
-                                QUARANTINE_TABLE, fresh_dir(spark, "stream-rate-means"))
+                                QUARANTINE_TABLE, checkpoint or fresh_dir(spark, "stream-rate-means"))
+
+
+def _unedited(base: DataFrame) -> DataFrame:
+    return base.select("series", "mes", "valor", "n_obs", F.lit(False).alias("edited"))
 
 
 def edits_stream(spark: SparkSession, source: str, schema: StructType, base_table: str, table: str,
@@ -77,21 +83,25 @@ def edits_stream(spark: SparkSession, source: str, schema: StructType, base_tabl
         )
         replace_table(applied, table)
 
-    replace_table(base.select("series", "mes", "valor", "n_obs", F.lit(False).alias("edited")), table)
+    if not table_exists(spark, table):
+        replace_table(_unedited(base), table)
     query = (winners.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(query)
     return read_table_fresh(spark, table)
 
 
-def stream_rate_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rate_edits(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Load the monthly base from ``rate_points``, then apply ``rate_edits`` read as a stream
-    to the stored monthly table."""
-    monthly, _ = monthly_means(read_table(spark, data_dir, "rate_points"))
-    replace_table(monthly, BASE_TABLE)
+    to the stored monthly table. With ``checkpoint``,
+    a folder kept between runs, the stored result is continued instead of started anew."""
+    if checkpoint is None or not table_exists(spark, BASE_TABLE):
+        monthly, _ = monthly_means(read_table(spark, data_dir, "rate_points"))
+        base = replace_table(monthly, BASE_TABLE)
+        replace_table(_unedited(base), MONTHLY_TABLE)
     schema = read_table(spark, data_dir, "rate_edits").schema
     return edits_stream(spark, stream_source_glob(data_dir, "rate_edits"), schema, BASE_TABLE, MONTHLY_TABLE,
-                        fresh_dir(spark, "stream-rate-edits"))
+                        checkpoint or fresh_dir(spark, "stream-rate-edits"))
 
 
 # Reference SQL (DuckDB dialect): the final monthly means over all observations, rows with an

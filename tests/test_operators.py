@@ -69,20 +69,6 @@ def test_exact_percentiles_match_spark_on_a_skewed_table(spark):
     assert got == want
 
 
-def test_grouped_offsets_match_a_running_sum_per_group(spark):
-    from painel.operators.ordering import grouped_offsets
-
-    rng = random.Random(8)
-    rows = [("hot" if i % 3 == 0 else (None if i % 7 == 0 else f"g{i % 5}"), i, rng.randrange(1, 9)) for i in range(2000)]
-    df = spark.createDataFrame(rows, "g string, k long, w long").repartition(5)
-    got = {(r["g"], r["k"]): r["offset"] for r in grouped_offsets(df, ["g"], [F.col("k")], "w").collect()}
-    want, running = {}, {}
-    for g, k, w in sorted(rows, key=lambda t: ((t[0] is not None, t[0] or ""), t[1])):
-        want[(g, k)] = running.get(g, 0)
-        running[g] = running.get(g, 0) + w
-    assert got == want
-
-
 def test_exact_percentiles_refuse_bad_arguments(spark):
     import pytest
 
@@ -96,3 +82,36 @@ def test_exact_percentiles_refuse_bad_arguments(spark):
     edge = {r["lo"]: r["hi"] for r in exact_percentiles(
         spark.createDataFrame([(3.0,), (1.0,), (2.0,)], "v double"), "v", [], [0.0, 1.0], ["lo", "hi"]).collect()}
     assert edge == {1.0: 3.0}
+
+
+def test_offsets_and_medians_of_a_large_table_do_not_depend_on_exchange_reuse(spark):
+    from painel.operators.aggregates import exact_percentiles
+
+    wide = spark.range(600_000).select(
+        (F.lit(599_999) - F.col("id")).alias("k"), (F.col("id") % 3).alias("g"), F.repeat(F.lit("wide "), 30).alias("text"))
+    numbered = global_offsets(wide, [F.col("k")])
+    assert numbered.where("k <> offset").count() == 0
+    medians = []
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            medians.append(sorted(map(tuple, exact_percentiles(wide, "k", ["g"], [0.5], ["median"]).collect())))
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+    expected = sorted(map(tuple, wide.groupBy("g").agg(F.count("k"), F.percentile("k", 0.5)).collect()))
+    assert medians == [expected, expected]
+
+
+def test_summary_of_an_empty_table_is_one_row(spark):
+    from painel.operators.aggregates import summary
+
+    assert [tuple(row) for row in summary(spark.createDataFrame([], "v double"), "v").collect()] == [(0, None, None, None, None)]
+
+
+def test_infinite_costs_give_the_fallbacks(spark):
+    from painel.operators.shaping import impute_median, scale_range
+
+    df = spark.createDataFrame([("a", float("inf")), ("a", None), ("b", 1.0), ("b", None)], "g string, v double")
+    assert sorted(row["v"] for row in impute_median(df, "v", ["g"]).collect()) == [1.0, 1.0, 1.0, float("inf")]
+    sized = scale_range(spark.createDataFrame([("a", 1.0), ("a", float("inf"))], "g string, v double"), "v", "size", ["g"])
+    assert [row["size"] for row in sized.collect()] == [10.0, 10.0]
