@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: Arrow batches, raw text bytes and durable cuts."""
+"""Helpers shared by the text operators: Arrow batches and raw text bytes."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from painel.session import shared_dir
 
 #: Texts handled at once inside a task, in bytes; one longer text is handled alone.
 CHUNK_BYTES = 4 << 20
@@ -50,18 +49,6 @@ def joined(texts: list[bytes], gap: bytes = b" ") -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(gap.join(texts) + gap, np.uint8), starts
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so later stages never recompute it.
-
-    The cluster's ``spark.checkpoint.dir`` is used; where it is unset, a folder under the
-    warehouse stands in for it.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
-
-
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
     """(columns, group bounds) of sorted integer batches; no group is cut between two results.
 

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from painel.llm.batches import durable, map_batches
+from painel.llm.batches import map_batches
+from painel.session import durable
 from painel.sources.parquet import read_table
 
 #: Lower-cases A-Z and turns every other ASCII character but a-z and 0-9 into a space.

@@ -9,8 +9,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from painel.llm.batches import durable, map_batches
+from painel.llm.batches import map_batches
 from painel.llm.spans import RANGES, kept_bytes, keyed, merged, with_ranges
+from painel.session import durable
 from painel.sources.parquet import read_table
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from painel.llm.batches import durable, map_batches
+from painel.llm.batches import map_batches
+from painel.session import durable
 from painel.sources.parquet import read_table
 
 END_OF_DOCUMENT = (0).to_bytes(4, "little")

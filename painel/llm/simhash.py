@@ -14,8 +14,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from painel.llm.batches import durable, map_batches, whole_groups
+from painel.llm.batches import map_batches, whole_groups
 from painel.llm.components import connected_components
+from painel.session import durable
 from painel.sources.parquet import read_table
 
 HASH_SEED = 42

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from painel.llm.batches import durable, map_batches
+from painel.llm.batches import map_batches
 from painel.llm.spans import kept_bytes, keyed, merged, with_ranges
+from painel.session import durable
 from painel.sources.parquet import read_table
 
 #: Odd multipliers of two independent hashes that wrap at 64 bits.
