@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from painel.session import durable
 
 
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns ``node`` and ``root``: every linked node but the roots, with its smallest peer.
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from painel.session import durable
-
 from painel.sources.parquet import read_table
 
 CELLS = 64
