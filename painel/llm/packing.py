@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,39 +31,43 @@ LONGEST_CACHED = 40
 NUMBERED_TOGETHER = 20_000
 
 
-class WordEncoder:
+#: How byte-level tokenizers write bytes: printable ones as themselves, the others in order
+#: from U+0100.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(256)) - PRINTABLE))}
+
+
+class WordEncoder(dict[str, bytes]):
     """Token ids of whole texts as little-endian 32-bit bytes.
 
     The tokenizer never joins characters across white space, so the ids of a text are those of
-    its words in a row, and words seen before are looked up.
+    its words in a row. Words seen before are looked up in the encoder itself.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         if any(mark in text for mark in SEPARATORS):
             return self._whole(text)
-        known, words = self.known, text.split()
-        for word in set(words).difference(known):
-            if len(word) > LONGEST_CACHED:
-                return self._whole(text)
-            if len(known) >= CACHED_WORDS:
-                return self._afresh(text)
-            known[word] = self._word(word)
-        return b"".join([known[word] for word in words])
-
-    def _afresh(self, text: str) -> bytes:
-        self.known.clear()
-        return self.encode(text) if len(text) < CACHED_WORDS else self._whole(text)
-
-    def _word(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            ids = [token.id for token in self.model.tokenize(word.lower())]
-            return np.array(ids, "<u4").tobytes()
-        return self._whole(word)
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: str) -> bytes:
+        lower = word.lower()
+        if len(word) > LONGEST_CACHED:
+            return self._whole(word)
+        if lower.isalpha() and "Σ" not in word and is_normalized("NFC", word):
+            letters = lower.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(letters)])
+        elif word[-1] in ".,;:!?" and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]  # a mark after a letter is a word of its own
+        else:
+            ids = self._whole(word)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
