@@ -14,17 +14,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from painel.llm.batches import map_batches
 from painel.llm.spans import kept_bytes, keyed, merged, with_ranges
-from painel.session import durable
+from painel.session import fresh_dir
 from painel.sources.parquet import read_table
 
 #: Odd multipliers of two independent hashes that wrap at 64 bits.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 MIX = np.uint64(0xD6E8FEB86659FD93)
+SIDE_BITS, SHAPE_BITS = 20, 20
 
 
 @lru_cache(maxsize=8)
@@ -47,10 +48,13 @@ class Hashes:
 
 
 def sampled_spans(text: np.ndarray, size: int, sample: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(sampled suffix's hash, span's hash, first, last) of the spans that cover ``text``.
+    """(sampled suffix's hash, span's hash, first byte, shape) of the spans that cover ``text``.
 
     A span is the bytes of neighbouring strings of ``size`` bytes that have the same sampled
-    suffix; spans overlap, and every string lies in exactly one.
+    suffix; spans overlap, and every string lies in exactly one. The last ``SIDE_BITS`` bits of a
+    span's hash stand for the bytes right after the sampled suffix, and as many before them for
+    those right before it. The shape has the span's length above ``SHAPE_BITS`` bits with the
+    place of the sampled suffix.
     """
     hashes = Hashes(text)
     heads = hashes.of(slice(0, len(text) - sample + 1), slice(sample, len(text) + 1))
@@ -62,8 +66,19 @@ def sampled_spans(text: np.ndarray, size: int, sample: int) -> tuple[np.ndarray,
     chosen = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.concatenate([[0], np.flatnonzero(np.diff(chosen)) + 1])
     last = np.append(first[1:], len(chosen)) - 1 + size
-    inside = (chosen[first] - first + (last - first << 20)).astype(np.uint64)
-    return heads[chosen[first]].view(np.int64), (hashes.of(first, last) + inside * MIX).view(np.int64), first, last
+    chosen, side = chosen[first], side_bytes(size, sample)
+    shape = chosen - first + (last - first << SHAPE_BITS)
+    before = hashes.of(np.maximum(chosen - side, first), chosen)
+    after = hashes.of(chosen + sample, np.minimum(chosen + sample + side, last))
+    span = hashes.of(first, last) + shape.astype(np.uint64) * MIX
+    for bytes_beside in (before, after):
+        span = (span << np.uint64(SIDE_BITS)) | (bytes_beside >> np.uint64(64 - SIDE_BITS))
+    return heads[chosen].view(np.int64), span.view(np.int64), first, shape
+
+
+def side_bytes(size: int, sample: int) -> int:
+    """Every string has at least so many bytes before its sampled suffix, or after it."""
+    return (size - sample) // 2
 
 
 def _columns(parts: list[list[np.ndarray]], names: list[str]) -> dict:
@@ -80,9 +95,9 @@ def _spans(texts: DataFrame, size: int, sample: int) -> DataFrame:
                 owners.append(np.full(len(parts[-1][0]), row))
         rows = np.concatenate(owners or [np.empty(0, np.int64)])
         keys = {name: batch[name].take(pa.array(rows)) for name in ("doc_id", "text_id")}
-        yield _columns(parts, ["suffix", "span", "first", "last"]) | keys
+        yield _columns(parts, ["suffix", "span", "first", "shape"]) | keys
 
-    return map_batches(texts, sampled, "suffix long, span long, first long, last long, doc_id long, text_id long")
+    return map_batches(texts, sampled, "suffix long, span long, first long, shape long, doc_id long, text_id long")
 
 
 def _strings(texts: DataFrame, size: int) -> DataFrame:
@@ -102,6 +117,27 @@ def _strings(texts: DataFrame, size: int) -> DataFrame:
     return map_batches(texts, hashed, "high long, low long, first long, doc_id long, text_id long")
 
 
+def _compared(spans: DataFrame, size: int, sample: int) -> DataFrame:
+    """``spans`` with ``first`` and ``last`` of the strings that another, different span may have too.
+
+    Such a string shares the bytes on one side of the sampled suffix. Where no other span with
+    that suffix has the bytes before it, the strings that reach that far cannot repeat; the same
+    goes for the bytes after it. ``last`` is too small for a string where none can.
+    """
+    side, at = side_bytes(size, sample), F.col("first") + F.col("shape").bitwiseAND((1 << SHAPE_BITS) - 1)
+
+    def shared(shift: int) -> Column:
+        same = Window.partitionBy("suffix", F.shiftright("span", shift).bitwiseAND((1 << SIDE_BITS) - 1))
+        return F.min("span").over(same) != F.max("span").over(same)
+
+    last = F.col("first") + F.shiftright("shape", SHAPE_BITS)
+    spans = spans.withColumns({"before": shared(SIDE_BITS), "after": shared(0), "at": at, "last": last})
+    return spans.withColumns({
+        "first": F.when(F.col("later") | F.col("before"), F.col("first")).otherwise(F.greatest("first", F.col("at") + sample + side - size)),
+        "last": F.when(F.col("later") | F.col("after"), F.col("last")).otherwise(F.least("last", F.col("at") - side + size)),
+    }).where(F.col("later") | ((F.col("before") | F.col("after")) & (F.col("last") - F.col("first") >= size)))
+
+
 def repeated_substrings(documents: DataFrame, size: int = 100, sample: int = 32) -> DataFrame:
     """Columns ``doc_id``, ``text_id``, ``text`` and ``ranges`` of every document.
 
@@ -112,14 +148,17 @@ def repeated_substrings(documents: DataFrame, size: int = 100, sample: int = 32)
 
     Equal spans are settled by their hashes: all strings of a later one are repeated. Where
     spans with the same sampled suffix differ, as at the edges of a shared passage, the strings
-    of the first such spans are compared one by one.
+    of the first such spans that share more than the suffix are compared one by one.
     """
     texts = keyed(documents)
     by_suffix = Window.partitionBy("suffix").orderBy("span", "doc_id", "first")
     whole = by_suffix.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = _spans(texts, size, sample).withColumn("differ", F.first("span").over(whole) != F.last("span").over(whole))
     spans = spans.withColumn("later", F.rank().over(Window.partitionBy("suffix", "span").orderBy("doc_id", "first")) > 1)
-    found = durable(spans.where("later or differ").select("doc_id", "text_id", "first", "last", "later"))
+    found = _compared(spans.where("later or differ"), size, sample)
+    path = fresh_dir(texts.sparkSession, "repeated-spans")  # as Parquet it takes a fifth of a checkpoint's space
+    found.select("doc_id", "text_id", "first", "last", "later").write.parquet(path)
+    found = texts.sparkSession.read.parquet(path)
     strings = _strings(with_ranges(texts, found.where("not later"), "inner"), size)
     again = F.rank().over(Window.partitionBy("high", "low").orderBy("doc_id", "first")) > 1
     repeated = strings.withColumn("later", again).where("later").select(
