@@ -87,15 +87,18 @@ class QualityModel:
         return self.weights(slice(None)).astype(np.float32)
 
 
-def learn_quality(labelled: DataFrame, texts: int = 12_000, longest_text: int = 20_000) -> np.ndarray:
-    """Weights learned from columns ``text`` and ``quality`` (0 or 1) of ``labelled``.
+def learn_quality(documents: DataFrame, labels: DataFrame, texts: int = 12_000, longest_text: int = 20_000) -> np.ndarray:
+    """Weights learned from the ``text`` of ``documents`` and their ``quality`` (0 or 1) in ``labels``.
 
-    It learns from a random sample of about ``texts`` whole texts, none longer than
-    ``longest_text`` characters. Without any labelled text all weights are zero.
+    It learns from a random sample of about ``texts`` labels and their whole texts, none longer
+    than ``longest_text`` characters and one for each ``doc_id``. The labels are sampled first,
+    so they are few enough to broadcast and no other text moves. Without any labelled text all
+    weights are zero.
     """
-    usable = labelled.where(F.col("quality").isin(0, 1) & (F.length("text") <= longest_text)).select("text", "quality")
-    share = min(1.0, texts / max(1, labelled.where(F.col("quality").isin(0, 1)).count()))
-    sample = usable.sample(share, seed=23).collect()
+    usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    chosen = usable.sample(min(1.0, texts / max(1, usable.count())), seed=23)
+    known = documents.where(F.length("text") <= longest_text).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = known.dropDuplicates(["doc_id"]).collect()
     return QualityModel().fit([row["text"].encode("utf-8", "replace") for row in sample], [row["quality"] for row in sample])
 
 
@@ -124,6 +127,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every stored document; a fifth is held out from learning."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(0, 5))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    weights = learn_quality(documents.where("not held_out").join(labels, "doc_id"))
+    weights = learn_quality(documents.where("not held_out"), labels.where(~held_out(0, 5)))
     scored = score_quality(documents, weights).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
