@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from painel.functions.text import UNICODE_WHITESPACE, strip
 from painel.operators.aggregates import means_as_rows, presence_counts, sum_by_mapping, with_shares
 from painel.operators.ordering import top_k, top_k_per_group
 from painel.sources.catalog import replace_table
@@ -33,6 +34,8 @@ METRIC_LABELS = {
 DEFAULT_METRIC = LITRES
 
 STORED_TABLE = "bebidas"
+CLEAN_TABLE = "bebidas_limpas"
+QUARANTINE_TABLE = "bebidas_quarentena"
 
 
 def load_drink_reports(spark: SparkSession, data_dir: str, table: str = STORED_TABLE) -> DataFrame:
@@ -42,6 +45,31 @@ def load_drink_reports(spark: SparkSession, data_dir: str, table: str = STORED_T
     return replace_table(reports, table)
 
 
+def one_spelling(reports: DataFrame) -> DataFrame:
+    """``reports`` with ``country`` replaced by ``pais``: among texts that differ only in case
+    and edge white space, the most frequent one (ties: the smallest); NULL if empty."""
+    stripped = reports.withColumn("_text", F.nullif(strip("country"), F.lit(""))).withColumn("_key", F.lower("_text"))
+    spellings = stripped.where(F.col("_text").isNotNull()).groupBy("_key", "_text").agg(F.count(F.lit(1)).alias("_n"))
+    chosen = spellings.groupBy("_key").agg(F.min_by("_text", F.struct(-F.col("_n"), "_text")).alias("pais"))
+    others = [c for c in reports.columns if c != "country"]
+    return stripped.join(chosen, "_key", "left").select("pais", *others)
+
+
+def clean_drink_reports(spark: SparkSession, data_dir: str, table: str = CLEAN_TABLE,
+                        quarantine: str = QUARANTINE_TABLE) -> DataFrame:
+    """Store the reports that can be trusted and return them.
+
+    Reports with a negative measure go to ``quarantine`` as they came. The others get one
+    spelling per country, judged over all reports, and equal rows become one with their number
+    in ``copies``. Both tables are replaced.
+    """
+    reports = read_table(spark, data_dir, "drink_reports")
+    negative = F.coalesce(F.least(*MEASURES) < 0, F.lit(False))
+    replace_table(reports.where(negative), quarantine)
+    trusted = one_spelling(reports).where(~negative)
+    return replace_table(trusted.groupBy(*trusted.columns).agg(F.count(F.lit(1)).alias("copies")), table)
+
+
 def top10_litres(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` reports with the most litres of pure alcohol, ranked 1..k; ties go by
     country (NULL last), district and survey year ascending."""
@@ -325,3 +353,15 @@ DRINK_MEASURE_CORRELATIONS_SQL = " UNION ALL ".join(
 FROM (SELECT {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in MEASURES)} FROM drink_reports)"""
     for i, a in enumerate(MEASURES) for b in MEASURES[i + 1:]
 )
+
+CLEAN_DRINK_REPORTS_SQL = f"""
+WITH texts AS (SELECT *, nullif(trim(country, '{UNICODE_WHITESPACE}'), '') AS txt FROM drink_reports),
+spellings AS (SELECT lower(txt) AS k, txt, count(*) AS n FROM texts WHERE txt IS NOT NULL GROUP BY ALL),
+chosen AS (SELECT k, txt AS pais FROM spellings QUALIFY row_number() OVER (PARTITION BY k ORDER BY n DESC, txt) = 1)
+SELECT pais, district, survey_year, beer_servings, spirit_servings, wine_servings, total_litres_of_pure_alcohol,
+       source_file, loaded_at, count(*) AS copies
+FROM texts LEFT JOIN chosen ON k = lower(txt)
+WHERE coalesce(beer_servings, 0) >= 0 AND coalesce(spirit_servings, 0) >= 0 AND coalesce(wine_servings, 0) >= 0
+  AND coalesce(total_litres_of_pure_alcohol, 0) >= 0
+GROUP BY ALL
+"""

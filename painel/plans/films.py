@@ -190,18 +190,25 @@ def film_extraction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(read_table(spark, data_dir, "film_pages"))
 
 
-def new_catalog_rows(accepted: DataFrame, catalog: DataFrame, start_id: int) -> DataFrame:
-    """Accepted records whose link the catalog lacks, the first card per link in
-    (page_no, position) order, with ids ``start_id``, ``start_id + 1``, ... in that order.
+def first_records(accepted: DataFrame) -> DataFrame:
+    """The first record of each link in (page_no, position) order.
 
-    The first card per link is chosen by an aggregate (partial per task, so a link repeated
-    on many pages costs one row per task); ids come from a distributed prefix count.
+    It is chosen by an aggregate (partial per task), so a link repeated on many pages costs
+    one row per task.
     """
     fields = ["page_no", "position", "titulo", "direcao", "nota", "ano", "categoria"]
-    firsts = accepted.groupBy("link").agg(
+    return accepted.groupBy("link").agg(
         F.min_by(F.struct(*fields), F.struct("page_no", "position")).alias("_r")
     ).select("link", "_r.*")
-    fresh = firsts.join(catalog.select("link"), "link", "left_anti")
+
+
+def new_catalog_rows(accepted: DataFrame, catalog: DataFrame, start_id: int) -> DataFrame:
+    """Accepted records whose link the catalog lacks, the first card per link in
+    (page_no, position) order, with ids ``start_id``, ``start_id + 1``, ... in that order.
+
+    The ids come from a distributed prefix count.
+    """
+    fresh = first_records(accepted).join(catalog.select("link"), "link", "left_anti")
     numbered = global_offsets(fresh, [F.col("page_no"), F.col("position")])
     return numbered.select(
         (F.col("offset") + F.lit(start_id)).alias("id"), "titulo", "direcao", "nota", "link", "ano", "categoria"
@@ -251,6 +258,31 @@ def film_page_extraction(spark: SparkSession, data_dir: str, resume: bool = Fals
     return insert_new_films(spark, pages, fresh_dir(spark, "film-export"))
 
 
+def catalog_drift(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Films of ``catalog`` that the site now shows differently: (id, link, changed) and the
+    fields with their current values. ``changed`` names the fields that differ.
+
+    A field that the site does not show counts as unchanged, since the page may only have
+    failed to load.
+    """
+    fields = ["titulo", "direcao", "nota", "ano", "categoria"]
+    current = first_records(accepted).select("link", F.struct(*fields).alias("_now"))
+
+    def differs(field: str) -> F.Column:
+        now = F.col("_now").getField(field)
+        return now.isNotNull() & ~now.eqNullSafe(F.col(field))
+
+    changed = F.concat_ws(", ", *[F.when(differs(field), F.lit(field)) for field in fields])
+    return catalog.join(current, "link").withColumn("changed", changed).where("changed <> ''").select(
+        "id", "link", "changed", *[F.coalesce(F.col("_now").getField(field), field).alias(field) for field in fields]
+    )
+
+
+def film_catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored films whose data the site has changed since, as loads never update stored rows."""
+    return catalog_drift(read_table(spark, data_dir, "film_catalog"), film_records(spark, data_dir))
+
+
 def listing_page_coverage(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
     """For listing pages 1..N (N the largest page number stored): the URL, its fetch count,
     the status of its latest fetch and whether that was a success."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from painel.functions.dates import date_status, month_key, parse_day_first
 from painel.functions.numbers import to_number
 from painel.operators.aggregates import approx_median, fit_columns
+from painel.session import durable
 from painel.sources.catalog import replace_table, rewrite_table
 from painel.sources.parquet import read_table
 
@@ -351,34 +352,31 @@ FROM ranked
 # Grouping series by the shape of their monthly paths.
 
 
-def cluster_series(monthly: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
-    """Group series of (series, mes, valor) rows by the shape of their paths with k-means.
+def series_paths(monthly: DataFrame) -> DataFrame:
+    """(series, months, features): the standardized path of each series of (series, mes, valor).
 
     Each series' values are standardized within the series (z-scores, so level and scale do
     not matter) and laid out as one vector over the calendar of months present (a missing
-    month is the series mean, z = 0); MLlib's distributed k-means clusters the vectors.
-    Returns (series, cluster, months, distance), ``distance`` being the Euclidean distance of
-    the series to its cluster centre. ``k`` shrinks to the number of series when there are
-    fewer. Vectors are as long as the calendar, which is bounded by the months covered.
+    month is the series mean, z = 0). Vectors are as long as the calendar, which is bounded by
+    the months covered.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
 
     per_series = Window.partitionBy("series")
     z = monthly.withColumn(
         "z",
-        F.coalesce(
-            (F.col("valor") - F.avg("valor").over(per_series))
-            / F.nullif(F.stddev_pop("valor").over(per_series), F.lit(0.0)),
-            F.lit(0.0),
-        ),
+        # Rounding may leave a constant path a tiny deviation, so its range is what counts.
+        F.when(
+            F.min("valor").over(per_series) < F.max("valor").over(per_series),
+            (F.col("valor") - F.avg("valor").over(per_series)) / F.stddev_pop("valor").over(per_series),
+        ).otherwise(0.0),
     )
     # The calendar: every month present, numbered in order (one row per month).
     calendar = monthly.select("mes").distinct()
     calendar = calendar.withColumn("_pos", F.row_number().over(Window.orderBy("mes")) - 1).withColumn(
         "_len", F.count(F.lit(1)).over(Window.partitionBy())
     )
-    vectors = z.join(F.broadcast(calendar), "mes").groupBy("series").agg(
+    return z.join(F.broadcast(calendar), "mes").groupBy("series").agg(
         F.count(F.lit(1)).alias("months"),
         F.first("_len").alias("_len"),
         F.map_from_entries(F.collect_list(F.struct("_pos", "z"))).alias("_m"),
@@ -387,6 +385,19 @@ def cluster_series(monthly: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
         array_to_vector(F.transform(F.sequence(F.lit(0), F.col("_len") - 1),
                                     lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)))).alias("features"),
     )
+
+
+def cluster_series(monthly: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
+    """Group series of (series, mes, valor) rows by the shape of their paths with k-means.
+
+    MLlib's distributed k-means clusters the vectors of :func:`series_paths`. Returns (series,
+    cluster, months, distance), ``distance`` being the Euclidean distance of the series to its
+    cluster centre. ``k`` shrinks to the number of series when there are fewer.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import vector_to_array
+
+    vectors = series_paths(monthly)
     spark = monthly.sparkSession
     n_series = vectors.count()
     if n_series == 0:
@@ -408,6 +419,42 @@ def rate_series_clusters(spark: SparkSession, data_dir: str, k: int = 3, seed: i
     return cluster_series(monthly.where(F.col("mes").isNotNull() & F.col("valor").isNotNull()), k, seed)
 
 
+def cluster_stability(monthly: DataFrame, k: int = 3, seeds: range = range(1, 11)) -> DataFrame:
+    """How often each pair of series shares a cluster: (series_a, series_b, runs, together, share).
+
+    K-means runs once per seed over the same stored paths. Pairs that only some seeds put
+    together owe it to the starting centres, not to their shape. There are fewer clusters than
+    series, so that some pair always shares one.
+    """
+    from pyspark.ml.clustering import KMeans
+
+    paths = durable(series_paths(monthly))
+    clusters = max(1, min(k, paths.count() - 1))
+    labelled = paths
+    if not paths.isEmpty():
+        for seed in seeds:
+            # More starting steps than usual, as few series may else yield a single centre.
+            means = KMeans(k=clusters, seed=seed, initSteps=5, predictionCol=f"_{seed}")
+            labelled = means.fit(paths).transform(labelled)
+    else:
+        labelled = paths.select("*", *[F.lit(0).alias(f"_{seed}") for seed in seeds])
+    runs = labelled.select("series", F.array(*[f"_{seed}" for seed in seeds]).alias("runs"))
+    # The result has a row for every pair, so the join does no more than it returns.
+    pairs = runs.alias("a").join(runs.alias("b"), F.col("a.series") < F.col("b.series"))
+    same = F.size(F.filter(F.zip_with("a.runs", "b.runs", lambda a, b: a == b), lambda equal: equal)).cast("long")
+    return pairs.select(
+        F.col("a.series").alias("series_a"), F.col("b.series").alias("series_b"),
+        F.lit(len(seeds)).cast("long").alias("runs"), same.alias("together"), (same / len(seeds)).alias("share"),
+    )
+
+
+def rate_series_clusters_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster stability of all accepted series, national and regional."""
+    points = read_table(spark, data_dir, "rate_points").unionByName(read_table(spark, data_dir, "regional_rates"))
+    monthly, _ = monthly_means(points)
+    return cluster_stability(monthly.where(F.col("mes").isNotNull() & F.col("valor").isNotNull()))
+
+
 def rate_monthly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted series, every month missing between its first and last stored month.
 

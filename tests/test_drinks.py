@@ -23,6 +23,7 @@ CASES = [
     (drinks.country_serving_means, drinks.COUNTRY_SERVING_MEANS_SQL),
     (drinks.drink_report_duplicates, drinks.DRINK_REPORT_DUPLICATES_SQL),
     (drinks.drink_measure_correlations, drinks.DRINK_MEASURE_CORRELATIONS_SQL),
+    (drinks.clean_drink_reports, drinks.CLEAN_DRINK_REPORTS_SQL),
 ]
 
 
@@ -76,3 +77,16 @@ def test_metric_label_defaults(spark, sf001):
 def test_top10_is_a_partial_top_k_not_a_full_sort(spark, sf001):
     plan = drinks.top10_litres(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_clean_reports_merge_spellings_and_quarantine_negatives(spark, scratch_dir):
+    columns = ("country string, district string, survey_year int, beer_servings long, spirit_servings long, "
+               "wine_servings long, total_litres_of_pure_alcohol double, source_file string, loaded_at timestamp_ntz")
+    rows = [(" Peru", "a", 2020, 1, 0, None, 1.0), ("Peru", "a", 2020, 1, 0, None, 1.0), ("PERU\u00a0", "a", 2020, 1, 0, None, 1.0),
+            ("chile", "b", 2020, 1, 1, 1, 1.0), ("Chile", "b", 2020, 1, 1, 1, -0.5), (" ", "c", 2020, 1, 1, 1, 1.0),
+            (None, "c", 2020, 1, 1, 1, 1.0)]
+    spark.createDataFrame([(*row, "f", None) for row in rows], columns).write.parquet(f"{scratch_dir}/drink_reports.parquet")
+    clean = drinks.clean_drink_reports(spark, scratch_dir, "clean_case", "quarantine_case")
+    got = {(row["pais"], row["district"], row["copies"]) for row in clean.collect()}
+    assert got == {("Peru", "a", 3), ("Chile", "b", 1), (None, "c", 2)}
+    assert [row["country"] for row in spark.table("quarantine_case").collect()] == ["Chile"]

@@ -217,3 +217,16 @@ def test_first_run_creates_the_catalog(spark, sf001, scratch_dir):
     batch = films.insert_new_films(spark, pages, scratch_dir, table="fresh_catalog")
     assert batch.count() == spark.table("fresh_catalog").count() > 0
     assert batch.agg(F.min("id")).first()[0] == 1
+
+
+def test_drift_names_changed_fields_and_ignores_missing_ones(spark):
+    fields = "titulo string, direcao string, nota double, link string, ano string, categoria string"
+    catalog = spark.createDataFrame([
+        (1, "A", ":Ana", 4.0, "/1", None, "Drama"), (2, "B", "Bia", 3.0, "/2", "1990", "Drama"), (3, "C", None, 1.0, "/3", None, None),
+    ], "id long, " + fields)
+    shown = spark.createDataFrame([
+        (1, 2, "later card", "x", 1.0, "/1", "x", "x"), (1, 1, "A", "Ana", 4.0, "/1", "2001", None),
+        (1, 3, "B", None, 3.0, "/2", None, None), (1, 4, "D", "Davi", 2.0, "/4", None, None),
+    ], "page_no long, position int, " + fields)
+    assert [tuple(row) for row in films.catalog_drift(catalog, shown).collect()] == [
+        (1, "/1", "direcao, ano", "A", "Ana", 4.0, "2001", "Drama")]

@@ -3,6 +3,7 @@ density cases."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +95,24 @@ def test_approx_median_rank_is_near_the_middle(spark, odd):
     joined = ranked.join(got, cond).where(F.col("custo") == F.col("median_approx"))
     near = joined.where(F.abs(F.col("pos") - (F.col("n") + 1) / 2) <= F.greatest(F.lit(1.0), F.col("n") * 0.01))
     assert near.select(ranked["city"], ranked["neighbourhood"]).distinct().count() == got.count()
+
+
+def test_estimate_leaves_out_the_listing_itself(spark):
+    prices = [10.0, 20.0, 40.0, 80.0, 160.0, 320.0, None, -1.0]
+    rows = [("a", i, "x", "room", price) for i, price in enumerate(prices)]
+    rows += [("b", 0, None, None, 7.0), ("b", 1, None, None, None), ("c", 0, "x", "room", 50.0), ("d", 0, None, None, 9.0), ("d", 1, None, None, 9.0)]
+    listings_ = spark.createDataFrame(rows, "city string, listing_id long, neighbourhood string, kind string, custo double")
+    got = {(row["city"], row["listing_id"]): row["expected"] for row in listings.estimated_costs(listings_).collect()}
+    want = {("a", i): 80.0 if i < 3 or i > 5 else 40.0 for i in range(8)}
+    want |= {("b", 0): 1.0, ("b", 1): 7.0, ("c", 0): 1.0, ("d", 0): 9.0, ("d", 1): 9.0}
+    assert got == pytest.approx(want, rel=0.005)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_estimates_are_near_the_median_of_city_and_kind(spark, request, folder):
+    found = listings.located_listings(spark, request.getfixturevalue(folder)).where("custo > 0 and custo < 1e300")
+    rows = listings.estimated_costs(found).toPandas()
+    median = rows.groupby(["city", "kind"], dropna=False)["custo"].transform("median")
+    rows["error"], rows["bound"] = (abs(np.log(rows["custo"] / guess)) for guess in (rows["expected"], median))
+    means = rows.groupby("city")[["error", "bound"]].mean()
+    assert (means["error"] <= 1.05 * means["bound"]).all()

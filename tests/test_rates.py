@@ -127,3 +127,18 @@ def test_clusters_run_on_the_rate_table(spark, sf01):
     out = rates.rate_series_clusters(spark, sf01)
     assert out.columns == ["series", "cluster", "months", "distance"]
     assert out.count() == rates.load_rate_series(spark, sf01).select("series").distinct().count()
+
+
+def test_stability_of_clusters(spark):
+    shapes = {"up": [1, 2, 3, 4], "up_scaled": [10, 20, 30, 40], "down": [4, 3, 2, 1], "flat": [0.1] * 4, "flat_too": [7] * 4}
+    rows = [(name, f"2020-0{month}", float(value)) for name, path in shapes.items() for month, value in enumerate(path, 1)]
+    monthly = spark.createDataFrame(rows, "series string, mes string, valor double")
+    together = {(row["series_a"], row["series_b"]): row["together"] for row in rates.cluster_stability(monthly).collect()}
+    assert len(together) == 10
+    assert together["up", "up_scaled"] == together["flat", "flat_too"] == 10
+    assert together["down", "up"] == 0
+
+
+def test_stability_without_series(spark):
+    empty = spark.createDataFrame([], "series string, mes string, valor double")
+    assert rates.cluster_stability(empty).collect() == []

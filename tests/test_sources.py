@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
+from painel.plans.stored import upload_csv
 from painel.sources.csv import read_csv
 from painel.sources.rates_files import read_rate_files
 
@@ -58,3 +62,18 @@ def test_tables_left_by_an_earlier_session_are_taken_over(spark):
     spark.sql("DROP TABLE carried_over")
     replaced = replace_table(spark.createDataFrame([(9, "z")], "id long, v string"), "carried_over")
     assert [r["id"] for r in replaced.collect()] == [9]
+
+
+def test_upload_finds_types_from_contents(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "upload.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write('whole,big,part,flag,text,none,day\n'
+                   ' 1,9223372036854775808,1.5,TRUE,a,,2020-01-01\n"+2",1,NaN,false,"",NaN,2020-01-02\n'
+                   ',2,-1e3,,1,,\n,2,-1e3,,1,,\n')
+    found = upload_csv(spark, path, "upload_case").collect()
+    assert [row["data_type"] for row in found] == ["bigint", "double", "double", "boolean", "string", "string", "string"]
+    assert {row["rows"] for row in found} == {4}
+    stored = spark.table("upload_case")
+    assert sorted(row["whole"] or 0 for row in stored.collect()) == [0, 0, 1, 2]
+    with pytest.raises(AnalysisException):
+        upload_csv(spark, path + ".missing", "upload_case")
