@@ -131,9 +131,9 @@ def reject_reason() -> F.Column:
     )
 
 
-def judged_cards(pages: DataFrame, site: str = SITE, latest_only: bool = True) -> DataFrame:
-    """Cards with ``link``, parsed ``rating`` and ``reason`` (NULL for accepted cards)."""
-    return card_records(pages, site, latest_only).select(
+def judged(cards: DataFrame, site: str = SITE) -> DataFrame:
+    """``cards`` with ``link``, parsed ``rating`` and ``reason`` (NULL for accepted cards)."""
+    return cards.select(
         "*",
         prefix_url(site, "href").alias("link"),
         to_number(decimal_comma("rating_text")).alias("rating"),
@@ -141,6 +141,11 @@ def judged_cards(pages: DataFrame, site: str = SITE, latest_only: bool = True) -
     )
 
 
+def judged_cards(pages: DataFrame, site: str = SITE, latest_only: bool = True) -> DataFrame:
+    """The cards of the stored listing pages, judged."""
+    return judged(card_records(pages, site, latest_only), site)
+
+
 def first_genres(genres: F.Column, n: int = 3, sep: str = ", ") -> F.Column:
     """The first ``n`` genres joined by ``sep``; NULL when there are none."""
     joined = F.array_join(F.slice(F.transform(genres, lambda g: strip(g)), 1, n), sep)
