@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from painel.functions.numbers import to_number
-from painel.plans.rates import VALIDATED_POINTS_SQL, EDIT_NUMBER, MONTHLY_TABLE, monthly_means, validated_points
+from painel.operators.aggregates import fit_columns
+from painel.plans.rates import (
+    EDIT_NUMBER,
+    MONTHLY_TABLE,
+    POLICY_RATE,
+    VALIDATED_POINTS_SQL,
+    monthly_means,
+    validated_points,
+)
 from painel.session import fresh_dir
-from painel.sources.catalog import replace_table, table_exists
+from painel.sources.catalog import drop_table, ensure_table, replace_table, table_exists
 from painel.sources.parquet import read_table, stream_source_glob
-from painel.streaming.common import file_stream, read_table_fresh, run_until_caught_up
+from painel.streaming.common import file_stream, overwrite_each_batch, read_table_fresh, run_until_caught_up
 
 MEANS_TABLE = "rate_monthly_stream"
 QUARANTINE_TABLE = "rate_quarantine_stream"
 BASE_TABLE = "rate_monthly_base"
+DASHBOARD = "rate_dashboard"
 
 
 def monthly_means_stream(spark: SparkSession, source: str, schema: StructType, table: str, quarantine: str,
@@ -104,6 +113,68 @@ def stream_rate_edits(spark: SparkSession, data_dir: str, checkpoint: str | None
                         checkpoint or fresh_dir(spark, "stream-rate-edits"))
 
 
+def caught_up(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """The whole aggregate ``stream`` kept in ``table``, after everything that has arrived."""
+    ensure_table(stream.sparkSession, table, stream.schema)
+    run_until_caught_up(stream.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(table))
+                        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return read_table_fresh(stream.sparkSession, table)
+
+
+def dashboard_fits(monthly: DataFrame, x_series: str = POLICY_RATE) -> DataFrame:
+    """Trend of each series of edited ``monthly`` values on the policy rate: (series, months,
+    edited, slope, intercept, r). Series that share fewer than two months with it have no trend."""
+    known = F.col("mes").isNotNull() & F.col("valor").isNotNull()
+    x = monthly.where(known & (F.col("series") == x_series)).select("mes", F.col("valor").alias("x"))
+    # x has at most one row per calendar month, a proven bound, so it is broadcast.
+    paired = monthly.where(F.col("series") != x_series).join(F.broadcast(x), "mes", "left")
+    shared = F.col("x").isNotNull() & F.col("valor").isNotNull()
+    fit = fit_columns("x", "valor")
+    months = F.count_if(shared)
+    return paired.groupBy("series").agg(
+        months.alias("months"), F.count_if(shared & F.col("edited")).alias("edited"),
+        *[F.when(months >= 2, fit[name]).alias(name) for name in ("slope", "intercept", "r")],
+    )
+
+
+def rate_dashboard(points: DataFrame, edits: DataFrame, checkpoint: str, prefix: str = DASHBOARD) -> DataFrame:
+    """The dashboard's trends over all ``points`` and ``edits`` that have arrived as streams.
+
+    Kept are sums per series and month and the latest numeric edit of each month, so neither the
+    order of arrival nor restarts change the result, and an edit outlives later observations.
+    An invalid date removes its whole series, also one accepted before. Stored are the edited
+    values (``<prefix>_monthly``) and the removed series (``<prefix>_rejects``).
+    """
+    status = validated_points(points).withColumn("invalid", F.col("status") == "invalid")
+    sums = caught_up(status.groupBy("series", "mes", "invalid").agg(
+        F.avg("valor").alias("valor"), F.count(F.lit(1)).alias("n_obs"), F.min("data").alias("example"),
+    ), f"{prefix}_sums", f"{checkpoint}/points")
+    numeric = edits.withColumn("new", to_number("new_value", EDIT_NUMBER)).where("new is not null")
+    latest = F.max(F.struct("requested_at", "edit_id", "new")).getField("new").alias("new")
+    winners = caught_up(numeric.groupBy("series", "mes").agg(latest), f"{prefix}_edits", f"{checkpoint}/edits")
+
+    rejects = replace_table(sums.where("invalid").groupBy("series").agg(
+        F.sum("n_obs").alias("invalid_dates"), F.min("example").alias("example")), f"{prefix}_rejects")
+    accepted = sums.join(rejects.select("series"), "series", "left_anti")
+    monthly = accepted.join(winners, ["series", "mes"], "left").select(
+        "series", "mes", F.coalesce("new", "valor").alias("valor"), "n_obs", F.col("new").isNotNull().alias("edited"))
+    return dashboard_fits(replace_table(monthly, f"{prefix}_monthly"))
+
+
+def stream_rate_dashboard(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Each series' trend on the policy rate, kept current from streams of observations and
+    edits. With ``checkpoint``, a folder kept between runs, only new rows are taken up."""
+    if checkpoint is None:
+        for table in (f"{DASHBOARD}_sums", f"{DASHBOARD}_edits"):
+            drop_table(spark, table)
+
+    def arriving(name: str) -> DataFrame:
+        return file_stream(spark, stream_source_glob(data_dir, name), read_table(spark, data_dir, name).schema)
+
+    points = arriving("rate_points").unionByName(arriving("regional_rates"))
+    return rate_dashboard(points, arriving("rate_edits"), checkpoint or fresh_dir(spark, "stream-rate-dashboard"))
+
+
 # Reference SQL (DuckDB dialect): the final monthly means over all observations, rows with an
 # invalid date left out and no series rejected.
 STREAM_RATE_MONTHLY_MEANS_SQL = VALIDATED_POINTS_SQL + """

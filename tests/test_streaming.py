@@ -6,8 +6,10 @@ micro-batch, stops, adds the rest and resumes from the same checkpoint.
 
 from __future__ import annotations
 
+import datetime
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -156,3 +158,26 @@ def test_registered_streams_end_as_the_sql_says(spark, odd):
         assert_matches_sql(job(spark, odd), odd, sql)
         # Running the job again starts afresh and ends the same.
         assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_dashboard_equals_the_batch_jobs_and_resumes(spark, scratch_dir):
+    points = "series string, data string, valor double, received_at timestamp_ntz"
+    edits = "edit_id long, series string, mes string, new_value string, requested_at timestamp_ntz"
+    day = datetime.datetime(2024, 1, 1)
+
+    def arrive(table, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{table}.parquet")
+
+    def dashboard():
+        found = srates.stream_rate_dashboard(spark, scratch_dir, f"{scratch_dir}/progress")
+        return {row["series"]: tuple(row)[1:] for row in found.collect()}
+
+    arrive("rate_points", [("selic_diaria", f"01/0{m}/2020", float(m), day) for m in (1, 2, 3)], points)
+    arrive("regional_rates", [("a", f"01/0{m}/2020", 2.0 * m, day) for m in (1, 2)] + [("b", "01/09/2020", 1.0, day)], points)
+    arrive("rate_edits", [(1, "a", "2020-02", "6", day), (2, "a", "2020-02", "x", day), (3, "a", "2021-01", "5", day)], edits)
+    first = dashboard()
+    assert first == {"a": (2, 1, pytest.approx(4.0), pytest.approx(-2.0), pytest.approx(1.0)), "b": (0, 0, None, None, None)}
+    assert dashboard() == first
+    arrive("regional_rates", [("a", "01/02/2020", 100.0, day), ("b", "31/02/2020", 1.0, day)], points)
+    assert dashboard() == {"a": first["a"]}
+    assert [row["series"] for row in spark.table("rate_dashboard_rejects").collect()] == ["b"]
