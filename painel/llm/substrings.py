@@ -47,14 +47,14 @@ class Hashes:
         return (value ^ (value >> np.uint64(32))) * MIX
 
 
-def sampled_spans(text: np.ndarray, size: int, sample: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(sampled suffix's hash, span's hash, first byte, shape) of the spans that cover ``text``.
+def sampled_spans(text: np.ndarray, size: int, sample: int) -> tuple[np.ndarray, ...]:
+    """(sampled suffix's hash, span's hash, first byte, shape, sides) of the spans that cover ``text``.
 
     A span is the bytes of neighbouring strings of ``size`` bytes that have the same sampled
-    suffix; spans overlap, and every string lies in exactly one. The last ``SIDE_BITS`` bits of a
-    span's hash stand for the bytes right after the sampled suffix, and as many before them for
-    those right before it. The shape has the span's length above ``SHAPE_BITS`` bits with the
-    place of the sampled suffix.
+    suffix; spans overlap, and every string lies in exactly one. The shape has the span's length
+    above ``SHAPE_BITS`` bits with the place of the sampled suffix. The last ``SIDE_BITS`` bits of
+    the sides stand for the bytes right after the sampled suffix, and as many before them for
+    those right before it.
     """
     hashes = Hashes(text)
     heads = hashes.of(slice(0, len(text) - sample + 1), slice(sample, len(text) + 1))
@@ -71,9 +71,9 @@ def sampled_spans(text: np.ndarray, size: int, sample: int) -> tuple[np.ndarray,
     before = hashes.of(np.maximum(chosen - side, first), chosen)
     after = hashes.of(chosen + sample, np.minimum(chosen + sample + side, last))
     span = hashes.of(first, last) + shape.astype(np.uint64) * MIX
-    for bytes_beside in (before, after):
-        span = (span << np.uint64(SIDE_BITS)) | (bytes_beside >> np.uint64(64 - SIDE_BITS))
-    return heads[chosen].view(np.int64), span.view(np.int64), first, shape
+    before, after = (beside >> np.uint64(64 - SIDE_BITS) for beside in (before, after))
+    sides = (before << np.uint64(SIDE_BITS)) | after
+    return heads[chosen].view(np.int64), span.view(np.int64), first, shape, sides.view(np.int64)
 
 
 def side_bytes(size: int, sample: int) -> int:
@@ -95,9 +95,9 @@ def _spans(texts: DataFrame, size: int, sample: int) -> DataFrame:
                 owners.append(np.full(len(parts[-1][0]), row))
         rows = np.concatenate(owners or [np.empty(0, np.int64)])
         keys = {name: batch[name].take(pa.array(rows)) for name in ("doc_id", "text_id")}
-        yield _columns(parts, ["suffix", "span", "first", "shape"]) | keys
+        yield _columns(parts, ["suffix", "span", "first", "shape", "sides"]) | keys
 
-    return map_batches(texts, sampled, "suffix long, span long, first long, shape long, doc_id long, text_id long")
+    return map_batches(texts, sampled, "suffix long, span long, first long, shape long, sides long, doc_id long, text_id long")
 
 
 def _strings(texts: DataFrame, size: int) -> DataFrame:
@@ -127,7 +127,7 @@ def _compared(spans: DataFrame, size: int, sample: int) -> DataFrame:
     side, at = side_bytes(size, sample), F.col("first") + F.col("shape").bitwiseAND((1 << SHAPE_BITS) - 1)
 
     def shared(shift: int) -> Column:
-        same = Window.partitionBy("suffix", F.shiftright("span", shift).bitwiseAND((1 << SIDE_BITS) - 1))
+        same = Window.partitionBy("suffix", F.shiftright("sides", shift).bitwiseAND((1 << SIDE_BITS) - 1))
         return F.min("span").over(same) != F.max("span").over(same)
 
     last = F.col("first") + F.shiftright("shape", SHAPE_BITS)
