@@ -19,7 +19,7 @@ from painel.sources.parquet import read_table
 TITLES = "Mrs|Mr|Ms|Miss|Madame|Monsieur|Mme|Herr|Frau|Señora|Señor|Sra|Sr|Doña|Don|Господин|Госпожа"
 #: What is replaced, each starting at the beginning of a word.
 PATTERNS = {
-    "email": r"[\p{L}\w.%+-]++@(?:[\w-]++\.)++\p{L}{2,}",
+    "email": r"[\p{L}\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
     "ssn": r"\d{3}-\d{2}-\d{4}(?![\w-])",
