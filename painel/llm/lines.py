@@ -15,8 +15,8 @@ from painel.session import durable
 from painel.sources.parquet import read_table
 
 
-def line_digests(texts: DataFrame, min_words: int) -> DataFrame:
-    """A 128-bit digest and the byte range of every line with at least ``min_words`` words."""
+def line_digests(texts: DataFrame) -> DataFrame:
+    """A 128-bit digest and the byte range of every line that is not blank."""
 
     def digests(batch: pa.RecordBatch) -> Iterator[dict]:
         rows = []
@@ -24,7 +24,7 @@ def line_digests(texts: DataFrame, min_words: int) -> DataFrame:
             first, end = 0, len(text.encode("utf-8", "replace"))
             for line in text.split("\n"):
                 last, words = min(first + len(line.encode("utf-8", "replace")) + 1, end), line.lower().split()
-                if len(words) >= min_words:
+                if words:
                     digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
                     high, low = (int.from_bytes(part, "big", signed=True) for part in (digest[:8], digest[8:]))
                     rows.append((high, low, doc_id, text_id, first, last))
@@ -36,19 +36,19 @@ def line_digests(texts: DataFrame, min_words: int) -> DataFrame:
     return map_batches(texts, digests, "high long, low long, doc_id long, text_id long, first long, last long")
 
 
-def without_repeated_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """Columns ``doc_id``, ``text`` without its repeated lines, and ``removed``.
 
     Lines are equal if they have the same words in lower case. Of equal lines the one in the
     document with the smallest ``doc_id`` stays, there the first one; a NULL ``doc_id`` counts
-    as the smallest. Lines of fewer than ``min_words`` words always stay, as such lines repeat
-    by chance. ``removed`` has the byte ranges taken out, as offsets into the original text. A
-    NULL text becomes an empty one. Repeated rows of one document are the same document.
+    as the smallest. Blank lines always stay. ``removed`` has the byte ranges taken out, as
+    offsets into the original text. A NULL text becomes an empty one. Repeated rows of one
+    document are the same document.
 
     Only lines that do repeat are joined back, by a table with one row for each of them.
     """
     texts = keyed(documents)
-    lines = line_digests(texts, min_words)
+    lines = line_digests(texts)
     place = F.struct("doc_id", "first")
     repeated = durable(lines.groupBy("high", "low").agg(F.min(place).alias("kept"), F.max(place).alias("latest")).where("kept <> latest"))
     # A computed key, so that the join deals out both sides afresh and can split a crowded line.
