@@ -17,21 +17,23 @@ from painel.sources.parquet import read_table
 
 #: Titles stay in front of names, so their gender stays too.
 TITLES = "Mrs|Mr|Ms|Miss|Madame|Monsieur|Mme|Herr|Frau|Señora|Señor|Sra|Sr|Doña|Don|Господин|Госпожа"
+SECRET_LABEL = r"(?i:password|token|secret|api_key)\s{0,3}[=:]"
 #: What is replaced, each starting at the beginning of a word.
 PATTERNS = {
     "email": r"[\p{L}\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d(?:[ .-]?\d\d){4}|\d[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{2,4}(?:[ .-]?\d{2,4}){1,3})(?!\w)",
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
     "ssn": r"\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?![\w-])",
+    "national_phone": r"(?:\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|0\d(?:[ .-]\d\d){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?![\w-])",
     "access_key": r"A[KS]IA[A-Z0-9]{16}(?!\w)",
-    "secret": r"(?:password|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?[0-9a-f]{16,}(?!\w)",
+    "secret": rf"{SECRET_LABEL}\s{{0,3}}(?![\"']?A[KS]IA[A-Z0-9]{{16}})(?:\"[^\"\n]+\"|'[^'\n]+'|[^\s\"']*[^\s\"'.,;:!?)])",
     "name": rf"(?:{TITLES})\.? \p{{Lu}}[\p{{Ll}}'-]+(?: \p{{Lu}}[\p{{Ll}}'-]+){{0,2}}",
 }
 ANY_ENTITY = rf"(?<![\w\p{{L}}.%+-])(?:{'|'.join(PATTERNS.values())})"
-#: Found in every text with an entity, and much faster to look for: a digit, an at sign, a key prefix or a
-#: word that starts like a title before a capital letter.
-HINT = r"[@0-9]|A[KS]IA|[MHFSDГ]\p{L}{1,7}\.? \p{Lu}"
+#: Found in every text with an entity, and much faster to look for: a digit, an at sign, a key prefix, the
+#: label of a secret or a word that starts like a title before a capital letter.
+HINT = rf"[@0-9]|A[KS]IA|{SECRET_LABEL}|[MHFSDГ]\p{{L}}{{1,7}}\.? \p{{Lu}}"
 #: The first part of a secret or a name, which is kept.
 LABEL = rf"^(?:\w+\s{{0,3}}[=:]\s{{0,3}}[\"']?|(?:{TITLES})\.? )"
 
@@ -44,13 +46,15 @@ HEXADECIMAL = "0123456789abcdef"
 def kind_of(entity: Column) -> Column:
     """The kind of a match of ``ANY_ENTITY``, told by the match alone."""
     return (
-        F.when(entity.contains("@"), "email")
+        F.when(entity.rlike(r"^\w+\s{0,3}[=:]\s{0,3}[\"']?[0-9a-f]{16,}[\"']?$"), "secret")
+        .when(entity.rlike(r"^\w+\s{0,3}[=:]"), "password")
+        .when(entity.contains("@"), "email")
         .when(entity.rlike(r"^\d+(\.\d+){3}$"), "ip")
         .when(entity.startswith("+"), "phone")
         .when(entity.rlike(r"^\d{3}-\d\d-\d{4}$"), "ssn")
         .when(entity.rlike(r"^A[KS]IA[A-Z0-9]{16}$"), "access_key")
         .when(entity.rlike(r"^\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}$"), "card")
-        .when(entity.rlike(r"^\w+\s{0,3}[=:]"), "secret")
+        .when(entity.rlike(r"^[(\d]"), "phone")
         .otherwise("name")
     )
 
@@ -125,7 +129,7 @@ def surrogate(entity: Column, key: str) -> Column:
     head = (
         F.when(kind == "phone", F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)", 0))
         .when(kind == "access_key", F.substring(entity, 1, 4))
-        .when(kind.isin("secret", "name"), F.regexp_extract(entity, LABEL, 0))
+        .when(kind.isin("secret", "password", "name"), F.regexp_extract(entity, LABEL, 0))
         .otherwise("")
     )
     tail = F.when(kind == "email", F.concat(F.lit("@"), domain, F.lit("."), F.substring_index(entity, ".", -1))).when(
