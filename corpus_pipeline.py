@@ -15,9 +15,6 @@ from painel.llm.surrogates import replace_entities
 from painel.session import fresh_dir
 from painel.sources.parquet import read_table
 
-#: Below this score a language is little better than a guess.
-LEAST_LANGUAGE_SCORE = 0.25
-
 
 def _whole(documents: DataFrame) -> DataFrame:
     """The text beside the whole document, whose columns then clash with no result column."""
@@ -25,10 +22,9 @@ def _whole(documents: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a recognised language; those without letters or text go."""
+    """Documents with letters; those without, whose language cannot be told, go."""
     named = identify_languages(_whole(documents), learn_languages(documents))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return named.where(known).select("document.*")
+    return named.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
