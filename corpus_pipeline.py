@@ -23,8 +23,9 @@ def _whole(documents: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents with letters; those without, whose language cannot be told, go."""
-    named = identify_languages(_whole(documents), learn_languages(documents))
-    return named.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
+    model = learn_languages(documents)
+    known = F.col("lang_pred") != UNDETERMINED if model else F.col("text").rlike(r"\p{L}")
+    return identify_languages(_whole(documents), model).where(known).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
