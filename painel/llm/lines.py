@@ -1,7 +1,9 @@
-"""Removal of lines that an earlier document, or the same one, already has."""
+"""Removal of passages whose lines and sentences an earlier document, or the same one, already has."""
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,19 +17,27 @@ from painel.session import durable
 from painel.sources.parquet import read_table
 
 
+#: A sentence or a line ends here; the space after it belongs to it.
+ENDS = re.compile(r"(?<=[.!?])\s+|\n\s*|(?<=[。！？।])")
+
+
 def line_digests(texts: DataFrame) -> DataFrame:
-    """A 128-bit digest and the byte range of every line that is not blank."""
+    """A 128-bit digest and the byte range of every sentence of every line.
+
+    Sentences are compared rather than whole lines because the same passage may be wrapped
+    differently elsewhere.
+    """
 
     def digests(batch: pa.RecordBatch) -> Iterator[dict]:
         rows = []
         for doc_id, text_id, text in zip(batch["doc_id"].to_pylist(), batch["text_id"].to_pylist(), batch["text"].to_pylist()):
-            first, end = 0, len(text.encode("utf-8", "replace"))
-            for line in text.split("\n"):
-                last, words = min(first + len(line.encode("utf-8", "replace")) + 1, end), line.lower().split()
+            first = start = 0
+            for end in [*(match.end() for match in ENDS.finditer(text)), len(text)]:
+                unit, start = text[start:end], end
+                last, words = first + len(unit.encode("utf-8", "replace")), unit.lower().split()
                 if words:
                     digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
-                    high, low = (int.from_bytes(part, "big", signed=True) for part in (digest[:8], digest[8:]))
-                    rows.append((high, low, doc_id, text_id, first, last))
+                    rows.append((*struct.unpack(">qq", digest), doc_id, text_id, first, last))
                 first = last
         columns = zip(*rows) if rows else [[]] * 6
         names = ["high", "low", "doc_id", "text_id", "first", "last"]
@@ -36,16 +46,21 @@ def line_digests(texts: DataFrame) -> DataFrame:
     return map_batches(texts, digests, "high long, low long, doc_id long, text_id long, first long, last long")
 
 
-def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """Columns ``doc_id``, ``text`` without its repeated lines, and ``removed``.
+def without_repeated_lines(documents: DataFrame, least_bytes: int = 150) -> DataFrame:
+    """Columns ``doc_id``, ``text`` without its repeated lines and sentences, and ``removed``.
 
-    Lines are equal if they have the same words in lower case. Of equal lines the one in the
+    They are equal if they have the same words in lower case. Of equal ones the one in the
     document with the smallest ``doc_id`` stays, there the first one; a NULL ``doc_id`` counts
-    as the smallest. Blank lines always stay. ``removed`` has the byte ranges taken out, as
-    offsets into the original text. A NULL text becomes an empty one. Repeated rows of one
-    document are the same document.
+    as the smallest. The others go if they stand in an unbroken run of such repeats that has
+    ``least_bytes`` of UTF-8 or more, so a stray "Yes." or a heading stays while a copied passage
+    goes. Bytes rather than words are counted because some scripts have no spaces. Blank lines
+    belong to the text before them.
+
+    ``removed`` has the byte ranges taken out, as offsets into the original text. A NULL text
+    becomes an empty one, and an empty table gives no rows. Repeated rows of one document are
+    the same document. Other columns of ``documents`` are ignored, whatever their names.
 
-    Only lines that do repeat are joined back, by a table with one row for each of them.
+    Only what does repeat is joined back, by a table with one row for each repeated digest.
     """
     texts = keyed(documents)
     lines = line_digests(texts)
@@ -56,7 +71,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     later = lines.join(repeated, ["high", "low"]).where(~place.eqNullSafe(F.col("kept")))
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
-        removed = [merged(ranges) for ranges in batch["ranges"].to_pylist()]
+        removed = [[run for run in merged(ranges) if run["last"] - run["first"] >= least_bytes] for ranges in batch["ranges"].to_pylist()]
         texts = [kept_bytes(text.as_py(), ranges).decode("utf-8") for text, ranges in zip(batch["text"].cast(pa.binary()), removed)]
         kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
         yield {"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string()), "removed": pa.array(removed, kind)}
@@ -65,5 +80,5 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored document without the lines that repeat an earlier one."""
+    """Every stored document without the passages that repeat an earlier one."""
     return without_repeated_lines(read_table(spark, data_dir, "documents"))

@@ -14,11 +14,14 @@ def keyed(documents: DataFrame) -> DataFrame:
     """Columns ``doc_id``, ``text_id`` and ``text``, with a NULL text as an empty one.
 
     ``text_id`` tells apart different texts that share a ``doc_id``. Rows equal in both are the
-    same document, and each of them gets that document's ranges.
+    same document, and each of them gets that document's ranges. It goes with every range, so it
+    is small where ids tell nearly all texts apart; any number of texts may lack an id, so theirs
+    has 64 bits.
     """
     text = F.coalesce("text", F.lit(""))
-    short = F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFF))  # it goes with every range, so it is small
-    return documents.select("doc_id", short.alias("text_id"), text.alias("text"))
+    full = F.xxhash64(text)
+    text_id = F.when(F.col("doc_id").isNull(), full).otherwise(full.bitwiseAND(F.lit(0xFFFFFF)))
+    return documents.select("doc_id", text_id.alias("text_id"), text.alias("text"))
 
 
 def with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
