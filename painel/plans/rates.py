@@ -15,7 +15,7 @@ from painel.functions.dates import date_status, month_key, parse_day_first
 from painel.functions.numbers import to_number
 from painel.operators.aggregates import approx_median, fit_columns
 from painel.session import durable
-from painel.sources.catalog import replace_table, rewrite_table
+from painel.sources.catalog import replace_table
 from painel.sources.parquet import read_table
 
 MONTHLY_TABLE = "rate_monthly"
@@ -228,7 +228,7 @@ def apply_rate_edits(spark: SparkSession, data_dir: str, table: str = MONTHLY_TA
     stored = spark.table(table)
     edits = read_table(spark, data_dir, "rate_edits")
     replace_table(edit_decisions(stored, edits).select("edit_id", "outcome", "matched"), report_table)
-    return rewrite_table(apply_edits(stored, edits), table)
+    return replace_table(apply_edits(stored, edits), table)
 
 
 def rate_edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from painel.operators.aggregates import with_shares
 from painel.plans.drinks import LITRES
 from painel.session import fresh_dir
-from painel.sources.catalog import replace_table
+from painel.sources.catalog import ensure_table, replace_table
 from painel.sources.parquet import read_table, stream_source_glob
-from painel.streaming.common import file_stream, overwrite_each_batch, read_table_fresh, run_until_caught_up
+from painel.streaming.common import file_stream, overwrite_each_batch, read_table_fresh, run_until_caught_up, shown, table_of
 
 STREAM_TABLE = "bebidas_stream"
 TOTALS_TABLE = "group_litre_totals_stream"
@@ -32,14 +32,19 @@ def stream_drink_reports_load(spark: SparkSession, data_dir: str, checkpoint: st
     """A fresh continuous load of ``drink_reports`` into ``bebidas_stream``. With ``checkpoint``,
     a folder kept between runs, the stored result is continued instead of started anew."""
     schema = read_table(spark, data_dir, "drink_reports").schema
+    table = table_of(checkpoint, STREAM_TABLE)
     if checkpoint is None:
-        replace_table(spark.createDataFrame([], schema), STREAM_TABLE)
-    return load_reports_stream(spark, stream_source_glob(data_dir, "drink_reports"), schema, STREAM_TABLE,
-                               checkpoint or fresh_dir(spark, "stream-drink-load"))
+        replace_table(spark.createDataFrame([], schema), table)
+    ensure_table(spark, table, schema)
+    shown(spark, table, STREAM_TABLE)
+    load_reports_stream(spark, stream_source_glob(data_dir, "drink_reports"), schema, table,
+                        checkpoint or fresh_dir(spark, "stream-drink-load"))
+    return read_table_fresh(spark, STREAM_TABLE)
 
 
 def group_totals_stream(spark: SparkSession, source: str, schema: StructType, groups: DataFrame, table: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                        checkpoint: str, max_files_per_trigger: int | None = None,
+                        shown_as: str | None = None) -> DataFrame:
     """Keep per-group litre totals of arriving reports in ``table``.
 
     Reports are matched to the static group list as they arrive; the running sums live in
@@ -50,12 +55,12 @@ def group_totals_stream(spark: SparkSession, source: str, schema: StructType, gr
     stream = file_stream(spark, source, schema, max_files_per_trigger)
     totals = (stream.select("country", LITRES).join(members, "country")
               .groupBy("group_name").agg(F.sum(LITRES).cast("double").alias("total")))
-    query = (totals.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(table))
+    query = (totals.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(table, shown_as))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(query)
     names = groups.select("group_name").distinct()
-    stored = read_table_fresh(spark, table) if spark.catalog.tableExists(table) else spark.createDataFrame(
-        [], "group_name string, total double")
+    ensure_table(spark, table, totals.schema)
+    stored = shown(spark, table, shown_as or table)
     return with_shares(names.join(stored, "group_name", "left").select("group_name", "total"), "total")
 
 
@@ -65,4 +70,5 @@ def stream_group_litre_totals(spark: SparkSession, data_dir: str, checkpoint: st
     schema = read_table(spark, data_dir, "drink_reports").schema
     groups = read_table(spark, data_dir, "country_groups")
     return group_totals_stream(spark, stream_source_glob(data_dir, "drink_reports"), schema, groups,
-                               TOTALS_TABLE, checkpoint or fresh_dir(spark, "stream-group-totals"))
+                               table_of(checkpoint, TOTALS_TABLE), checkpoint or fresh_dir(spark, "stream-group-totals"),
+                               shown_as=TOTALS_TABLE)

@@ -11,7 +11,7 @@ from painel.operators.extraction import extract_details
 from painel.session import fresh_dir
 from painel.sources.catalog import append_table, ensure_table, replace_table, table_exists
 from painel.sources.parquet import read_table, stream_source_glob
-from painel.streaming.common import file_stream, read_table_fresh, run_until_caught_up
+from painel.streaming.common import file_stream, read_table_fresh, run_until_caught_up, shown, table_of
 
 DETAILS_SCHEMA = "url string, page_id bigint, fetched_at timestamp_ntz, status int, director string, released string, genres array<string>"
 
@@ -72,9 +72,12 @@ def catalog_upsert_stream(spark: SparkSession, source: str, schema: StructType,
 def stream_film_catalog_upsert(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Start from the given catalog and insert films from ``film_pages`` read as a stream. With ``checkpoint``,
     a folder kept between runs, the stored result is continued instead of started anew."""
-    if checkpoint is None or not table_exists(spark, CATALOG_TABLE):
-        replace_table(read_table(spark, data_dir, "film_catalog"), CATALOG_TABLE)
-        replace_table(spark.createDataFrame([], DETAILS_SCHEMA), f"{CATALOG_TABLE}_details")
+    table = table_of(checkpoint, CATALOG_TABLE)
+    if checkpoint is None or not table_exists(spark, table):
+        replace_table(spark.createDataFrame([], DETAILS_SCHEMA), f"{table}_details")
+        replace_table(read_table(spark, data_dir, "film_catalog"), table)
+    shown(spark, table, CATALOG_TABLE)
     schema = read_table(spark, data_dir, "film_pages").schema
-    return catalog_upsert_stream(spark, stream_source_glob(data_dir, "film_pages"), schema, CATALOG_TABLE,
-                                 checkpoint or fresh_dir(spark, "stream-film-upsert"))
+    catalog_upsert_stream(spark, stream_source_glob(data_dir, "film_pages"), schema, table,
+                          checkpoint or fresh_dir(spark, "stream-film-upsert"))
+    return read_table_fresh(spark, CATALOG_TABLE).select(*CATALOG_COLUMNS)

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from painel.plans.listings import CITIES, standardized
 from painel.session import fresh_dir
+from painel.sources.catalog import ensure_table
 from painel.sources.parquet import read_table, stream_source_glob
-from painel.streaming.common import file_stream, overwrite_each_batch, read_table_fresh, run_until_caught_up
+from painel.streaming.common import file_stream, overwrite_each_batch, run_until_caught_up, shown, table_of
 
 CENTRES_TABLE = "city_centroids_stream"
 
 
 def city_centres_stream(spark: SparkSession, sources: dict[str, str], data_dir: str, table: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                        checkpoint: str, max_files_per_trigger: int | None = None,
+                        shown_as: str | None = None) -> DataFrame:
     """Mean position and row count per city over all arrived located rows.
 
     ``sources`` maps each listing table name to the folder or glob its files arrive in; the
@@ -31,14 +33,16 @@ def city_centres_stream(spark: SparkSession, sources: dict[str, str], data_dir:
     centres = located.groupBy("city").agg(
         F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("listings")
     )
-    query = (centres.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(table))
+    query = (centres.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(table, shown_as))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return read_table_fresh(spark, table)
+    ensure_table(spark, table, centres.schema)
+    return shown(spark, table, shown_as or table)
 
 
 def stream_city_centroids(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
     """City centres maintained from both listing tables read as streams. With ``checkpoint``,
     a folder kept between runs, the stored result is continued instead of started anew."""
     sources = {c.table: stream_source_glob(data_dir, c.table) for c in CITIES}
-    return city_centres_stream(spark, sources, data_dir, CENTRES_TABLE, checkpoint or fresh_dir(spark, "stream-city-centres"))
+    return city_centres_stream(spark, sources, data_dir, table_of(checkpoint, CENTRES_TABLE),
+                               checkpoint or fresh_dir(spark, "stream-city-centres"), shown_as=CENTRES_TABLE)

@@ -17,9 +17,9 @@ from painel.plans.rates import (
     validated_points,
 )
 from painel.session import fresh_dir
-from painel.sources.catalog import drop_table, ensure_table, replace_table, table_exists
+from painel.sources.catalog import ensure_table, replace_table, table_exists
 from painel.sources.parquet import read_table, stream_source_glob
-from painel.streaming.common import file_stream, overwrite_each_batch, read_table_fresh, run_until_caught_up
+from painel.streaming.common import file_stream, overwrite_each_batch, read_table_fresh, run_until_caught_up, shown, table_of
 
 MEANS_TABLE = "rate_monthly_stream"
 QUARANTINE_TABLE = "rate_quarantine_stream"
@@ -28,7 +28,8 @@ DASHBOARD = "rate_dashboard"
 
 
 def monthly_means_stream(spark: SparkSession, source: str, schema: StructType, table: str, quarantine: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                         checkpoint: str, max_files_per_trigger: int | None = None,
+                         shown_as: str | None = None) -> DataFrame:
     """Monthly mean and row count per (series, month) over all arrived observations.
 
     Rows with an invalid date are appended to ``quarantine`` and not counted; late rows
@@ -42,26 +43,27 @@ def monthly_means_stream(spark: SparkSession, source: str, schema: StructType, t
     means = points.where(F.col("status") != "invalid").groupBy("series", "mes").agg(
         F.avg("valor").cast("double").alias("valor"), F.count(F.lit(1)).alias("n_obs")
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, table)
-
-    q_means = (means.writeStream.outputMode("complete").foreachBatch(write)
+    q_means = (means.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(table, shown_as))
                .option("checkpointLocation", checkpoint + "/means").trigger(availableNow=True).start())
     run_until_caught_up(q_bad)
     run_until_caught_up(q_means)
-    return read_table_fresh(spark, table)
+    ensure_table(spark, table, means.schema)
+    return shown(spark, table, shown_as or table)
 
 
 def stream_rate_monthly_means(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Monthly means of ``rate_points`` maintained as a stream, invalid dates quarantined. With ``checkpoint``,
     a folder kept between runs, the stored result is continued instead of started anew."""
     schema = read_table(spark, data_dir, "rate_points").schema
+    quarantine = table_of(checkpoint, QUARANTINE_TABLE)
+    none = spark.createDataFrame([], "series string, data string, valor double, received_at timestamp_ntz")
     if checkpoint is None:
-        replace_table(spark.createDataFrame([], "series string, data string, valor double, received_at timestamp_ntz"),
-                      QUARANTINE_TABLE)
-    return monthly_means_stream(spark, stream_source_glob(data_dir, "rate_points"), schema, MEANS_TABLE,
-                                QUARANTINE_TABLE, checkpoint or fresh_dir(spark, "stream-rate-means"))
+        replace_table(none, quarantine)
+    ensure_table(spark, quarantine, none.schema)
+    means = monthly_means_stream(spark, stream_source_glob(data_dir, "rate_points"), schema, table_of(checkpoint, MEANS_TABLE),
+                                 quarantine, checkpoint or fresh_dir(spark, "stream-rate-means"), shown_as=MEANS_TABLE)
+    shown(spark, quarantine, QUARANTINE_TABLE)
+    return means
 
 
 def _unedited(base: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def _unedited(base: DataFrame) -> DataFrame:
 
 
 def edits_stream(spark: SparkSession, source: str, schema: StructType, base_table: str, table: str,
-                 checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                 checkpoint: str, max_files_per_trigger: int | None = None, shown_as: str | None = None) -> DataFrame:
     """Apply arriving edits to the monthly table ``base_table``, storing the result in ``table``.
 
     The winning edit per (series, month) is the numeric edit with the latest requested_at
@@ -90,27 +92,27 @@ def edits_stream(spark: SparkSession, source: str, schema: StructType, base_tabl
             "series", "mes", F.coalesce("_new", "valor").alias("valor"), "n_obs",
             F.col("_new").isNotNull().alias("edited"),
         )
-        replace_table(applied, table)
+        overwrite_each_batch(table, shown_as)(applied, batch_id)
 
     if not table_exists(spark, table):
         replace_table(_unedited(base), table)
     query = (winners.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return read_table_fresh(spark, table)
+    return shown(spark, table, shown_as or table)
 
 
 def stream_rate_edits(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Load the monthly base from ``rate_points``, then apply ``rate_edits`` read as a stream
     to the stored monthly table. With ``checkpoint``,
     a folder kept between runs, the stored result is continued instead of started anew."""
-    if checkpoint is None or not table_exists(spark, BASE_TABLE):
+    base, table = table_of(checkpoint, BASE_TABLE), table_of(checkpoint, MONTHLY_TABLE)
+    if checkpoint is None or not table_exists(spark, base):
         monthly, _ = monthly_means(read_table(spark, data_dir, "rate_points"))
-        base = replace_table(monthly, BASE_TABLE)
-        replace_table(_unedited(base), MONTHLY_TABLE)
+        replace_table(_unedited(replace_table(monthly, base)), table)
     schema = read_table(spark, data_dir, "rate_edits").schema
-    return edits_stream(spark, stream_source_glob(data_dir, "rate_edits"), schema, BASE_TABLE, MONTHLY_TABLE,
-                        checkpoint or fresh_dir(spark, "stream-rate-edits"))
+    return edits_stream(spark, stream_source_glob(data_dir, "rate_edits"), schema, base, table,
+                        checkpoint or fresh_dir(spark, "stream-rate-edits"), shown_as=MONTHLY_TABLE)
 
 
 def caught_up(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -146,12 +148,13 @@ def rate_dashboard(points: DataFrame, edits: DataFrame, checkpoint: str, prefix:
     values (``<prefix>_monthly``) and the removed series (``<prefix>_rejects``).
     """
     status = validated_points(points).withColumn("invalid", F.col("status") == "invalid")
+    sums_table, edits_table = (table_of(checkpoint, f"{prefix}_{name}") for name in ("sums", "edits"))
     sums = caught_up(status.groupBy("series", "mes", "invalid").agg(
         F.avg("valor").alias("valor"), F.count(F.lit(1)).alias("n_obs"), F.min("data").alias("example"),
-    ), f"{prefix}_sums", f"{checkpoint}/points")
+    ), sums_table, f"{checkpoint}/points")
     numeric = edits.withColumn("new", to_number("new_value", EDIT_NUMBER)).where("new is not null")
     latest = F.max(F.struct("requested_at", "edit_id", "new")).getField("new").alias("new")
-    winners = caught_up(numeric.groupBy("series", "mes").agg(latest), f"{prefix}_edits", f"{checkpoint}/edits")
+    winners = caught_up(numeric.groupBy("series", "mes").agg(latest), edits_table, f"{checkpoint}/edits")
 
     rejects = replace_table(sums.where("invalid").groupBy("series").agg(
         F.sum("n_obs").alias("invalid_dates"), F.min("example").alias("example")), f"{prefix}_rejects")
@@ -164,10 +167,6 @@ def rate_dashboard(points: DataFrame, edits: DataFrame, checkpoint: str, prefix:
 def stream_rate_dashboard(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Each series' trend on the policy rate, kept current from streams of observations and
     edits. With ``checkpoint``, a folder kept between runs, only new rows are taken up."""
-    if checkpoint is None:
-        for table in (f"{DASHBOARD}_sums", f"{DASHBOARD}_edits"):
-            drop_table(spark, table)
-
     def arriving(name: str) -> DataFrame:
         return file_stream(spark, stream_source_glob(data_dir, name), read_table(spark, data_dir, name).schema)
 
