@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from painel.operators.html import parse
+from painel.operators.html import listing_cards, parse
 from painel.plans.films import LISTING_PATH, SITE, classified
 from painel.sources.catalog import drop_table, replace_table, share_table, table_exists
 from painel.streaming.drinks import stream_drink_reports_load, stream_group_litre_totals
@@ -93,3 +93,16 @@ def test_a_later_session_finds_the_last_rows(spark):
     replace_table(spark.range(0).toDF("n"), "found_again")
     assert forgotten("found_again") and spark.table("found_again").count() == 0
     assert drop_table(spark, "found_again") == (True, True) and not forgotten("found_again")
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a x="', '<a b=""', "<!--", "</b", "<?", "<a x='\"", "<div>", '<div class="card entity-card entity-card-list cf">'])
+def test_broken_pages_are_read_in_one_pass(piece):
+    """Made-up megabytes of unclosed markup; reading any part of them again and again would take hours."""
+    count = (2 << 20) // len(piece)
+    for page in (piece * count, piece * count + ">", '<p id="">' + piece * count + "'\">"):
+        assert len(listing_cards(page)) == count * piece.count("cf") or page.startswith("<p")
+
+
+def test_text_after_broken_markup_is_kept():
+    page = parse('<p>one<a title="open>two</a> &amp; <b>three</b> 4 < 5 <i')
+    assert [(el.tag, el.text()) for el in page.elements] == [("p", 'one<a title="open>two & three 4 < 5 <i'), ("b", "three")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -77,3 +78,27 @@ def test_upload_finds_types_from_contents(spark, scratch_dir):
     assert sorted(row["whole"] or 0 for row in stored.collect()) == [0, 0, 1, 2]
     with pytest.raises(AnalysisException):
         upload_csv(spark, path + ".missing", "upload_case")
+
+
+@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_with_line_breaks_in_fields_are_split(spark, scratch_dir, encoding, line_end):
+    """Two files cut into blocks of 300 bytes, many of which begin inside a quoted field."""
+    rng = random.Random(8)
+    pieces = ["é", 'a "b"', "x,y", "\n", "\n\n", " pad ", "", "0", "long " * 90]
+    rows = [(n, "".join(rng.choices(pieces, k=rng.randint(0, 6))), rng.choice([None, 1.5])) for n in range(400)]
+    for half in range(2):
+        lines = ['id,"text\nof it",score'] + [
+            f'{n},"{text.replace(chr(34), chr(34) * 2)}",{"" if score is None else score}' for n, text, score in rows[half::2]]
+        with open(os.path.join(scratch_dir, f"{half}.csv"), "w", encoding=encoding, newline="") as file:
+            file.write(line_end.join(lines) + line_end * half)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        read = read_csv(spark, scratch_dir, schema="id long, `text of` string, score double", encoding=encoding)
+        assert read.columns == ["id", "text of", "score"]
+        assert sorted(map(tuple, read.collect())) == sorted(rows)
+        assert spark.read.text(scratch_dir).rdd.getNumPartitions() > 50
+        untyped = read_csv(spark, scratch_dir, encoding=encoding, infer=False)
+        assert untyped.columns == ["id", "text\nof it", "score"] and untyped.count() == len(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
