@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from painel.functions.dates import date_status, month_key, parse_day_first
 from painel.functions.numbers import to_number
+from painel.operators.pairs import correlated_pairs
 from painel.operators.aggregates import approx_median, fit_columns
 from painel.session import durable
 from painel.sources.catalog import replace_table
@@ -142,32 +143,13 @@ def series_fit_on_selic(spark: SparkSession, data_dir: str, x_series: str = POLI
     )
 
 
-def series_pair_correlation(spark: SparkSession, data_dir: str, min_months: int = 3,
-                            salt_buckets: int = 16) -> DataFrame:
+def series_pair_correlation(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
     """Pearson r of monthly means for every pair of accepted series sharing at least
-    ``min_months`` months.
-
-    Monthly values are paired by a join on the month; the output itself has one row per pair,
-    so the work grows with months times the square of the number of series. To keep one
-    month's pairs from landing in one task, the second side is split into ``salt_buckets``
-    by a hash of the series and the first side is copied into every bucket: each task then
-    pairs one month's series with a fraction of them.
-    """
-    points = read_table(spark, data_dir, "rate_points")
-    monthly, _ = monthly_means(points)
+    ``min_months`` months."""
+    monthly, _ = monthly_means(read_table(spark, data_dir, "rate_points"))
     monthly = monthly.where(F.col("mes").isNotNull() & F.col("valor").isNotNull())
-    salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-    a = monthly.select(F.col("series").alias("series_a"), "mes", F.col("valor").alias("a"),
-                       F.explode(salts).alias("_salt"))
-    b = monthly.select(F.col("series").alias("series_b"), "mes", F.col("valor").alias("b"),
-                       F.pmod(F.xxhash64("series"), F.lit(salt_buckets)).cast("int").alias("_salt"))
-    pairs = a.join(b, ["mes", "_salt"]).where(F.col("series_a") < F.col("series_b"))
-    fit = fit_columns("a", "b", min_rows=min_months)
-    return (
-        pairs.groupBy("series_a", "series_b")
-        .agg(fit["n"].alias("months"), fit["r"].alias("r"))
-        .where(F.col("months") >= min_months)
-    )
+    found = correlated_pairs(monthly.select("series", "mes", "valor"), "series", "mes", "valor", min_months)
+    return found.select(F.col("a").alias("series_a"), F.col("b").alias("series_b"), F.col("shared").alias("months"), "r")
 
 
 def approx_monthly_rate_median(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

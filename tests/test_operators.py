@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from painel.operators.ordering import global_offsets, top_k, top_k_per_group
@@ -115,3 +116,30 @@ def test_infinite_costs_give_the_fallbacks(spark):
     assert sorted(row["v"] for row in impute_median(df, "v", ["g"]).collect()) == [1.0, 1.0, 1.0, float("inf")]
     sized = scale_range(spark.createDataFrame([("a", 1.0), ("a", float("inf"))], "g string, v double"), "v", "size", ["g"])
     assert [row["size"] for row in sized.collect()] == [10.0, 10.0]
+
+
+@pytest.mark.parametrize("block", [3, 256])
+def test_pair_correlations_match_plain_sums(spark, monkeypatch, block):
+    """Made-up series with gaps, constant stretches, a huge level and names outside ASCII."""
+    import random
+    import statistics
+
+    from painel.operators import pairs
+
+    monkeypatch.setattr(pairs, "BLOCK", block)
+    rng = random.Random(6)
+    series = {f"s{n}é": {f"2020-{m:02d}": rng.gauss(10**(n % 7), 1) for m in range(1, 13) if rng.random() < 0.7} for n in range(12)}
+    series["flat"] = {f"2020-{m:02d}": 0.1 + 0.2 if m < 9 else 5.0 for m in range(1, 13)}
+    series["short"], series["early"] = {"2020-01": 1.0}, {f"2020-{m:02d}": float(m) for m in range(1, 9)}
+    rows = [(name, month, value) for name, months in series.items() for month, value in months.items()]
+    found = pairs.correlated_pairs(spark.createDataFrame(rows, "s string, t string, v double"), "s", "t", "v", 3).collect()
+    expected = {}
+    for a in series:
+        for b in series:
+            shared = sorted(series[a].keys() & series[b].keys())
+            if a < b and len(shared) >= 3:
+                x, y = ([series[name][month] for month in shared] for name in (a, b))
+                constant = len(set(x)) == 1 or len(set(y)) == 1
+                expected[a, b] = (len(shared), None if constant else pytest.approx(statistics.correlation(x, y), abs=1e-8))
+    assert {(row["a"], row["b"]): (row["shared"], row["r"]) for row in found} == expected and len(found) == len(expected)
+    assert any(r is None for _, r in expected.values())

@@ -1,4 +1,4 @@
-"""Physical plans: Python runs only for HTML parsing, filters and column pruning reach the scan,
+"""Physical plans: Python runs only for HTML parsing and pair correlations, filters and column pruning reach the scan,
 and statistics with a bounded number of groups are broadcast instead of shuffling the rows."""
 
 from __future__ import annotations
@@ -10,17 +10,17 @@ import pytest
 
 from painel.plans import drinks, films, heroes, listings, rates
 
-PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"]
+PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas", "FlatMapGroupsInArrow"]
 
 NATIVE_JOBS = [
     drinks.top10_litres, drinks.serving_means, drinks.group_litre_shares, drinks.group_litre_shares_by_year,
     drinks.country_year_top_litres, drinks.drink_report_counts, drinks.country_serving_means,
     rates.rate_date_validation, rates.rate_correlation_fit, rates.series_fit_on_selic,
-    rates.series_pair_correlation, rates.rate_edit_outcomes, rates.approx_monthly_rate_median,
+    rates.rate_edit_outcomes, rates.approx_monthly_rate_median,
     listings.harmonize_listings, listings.listing_density_grid, listings.city_cost_summary,
     listings.impute_cost_by_neighbourhood, listings.host_listing_counts,
     films.latest_page_fetches, films.listing_page_coverage, films.page_fetch_summary, films.genre_counts,
-    films.films_per_director, heroes.hero_death_counts, heroes.deaths_consumption_rows,
+    films.films_per_director, films.export_film_catalog_csv, heroes.hero_death_counts, heroes.deaths_consumption_rows,
 ]
 
 
@@ -68,7 +68,7 @@ def test_regional_sums_aggregate_before_joining(spark, sf001):
 PAIR_FREE_JOBS = NATIVE_JOBS + [
     listings.listing_cost_outliers, listings.neighbourhood_centroids, rates.rate_monthly_gaps,
     rates.rate_monthly_changes, drinks.drink_measure_correlations, drinks.drink_report_duplicates,
-    films.film_records, films.film_extraction_rejects,
+    films.film_records, films.film_extraction_rejects, rates.series_pair_correlation,
 ]
 
 
