@@ -49,6 +49,18 @@ def joined(texts: list[bytes], gap: bytes = b" ") -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(gap.join(texts) + gap, np.uint8), starts
 
 
+def as_lists(rows: np.ndarray, count: int, values: np.ndarray, kind: type) -> pa.ListArray:
+    """``values``, whose ascending ``rows`` are given, as one list for each of ``count`` rows."""
+    cuts = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(values.astype(kind)))
+
+
+def from_lists(lists: pa.ListArray) -> list[np.ndarray]:
+    """The values of each list."""
+    lengths = lists.value_lengths().to_numpy()
+    return np.split(lists.flatten().to_numpy(), np.cumsum(lengths)[:-1]) if len(lists) else []
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
     """(columns, group bounds) of sorted integer batches; no group is cut between two results.
 

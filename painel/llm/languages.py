@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from painel.llm.batches import joined, map_batches, text_slices, with_fields
+from painel.llm.batches import as_lists, joined, map_batches, text_slices, with_fields
 from painel.sources.parquet import read_table
 
 #: Language families by ISO 639-1 code; a language not listed is a family of its own.
@@ -103,8 +103,7 @@ def decide(features: np.ndarray, labels: list[str], machines: list[Machine]) ->
 class LanguageModel:
     """The family machines, and for each family the machines of its languages."""
 
-    def __init__(self, texts: list[str], languages: list[str]) -> None:
-        features = np.concatenate([trigram_features(part) for part in text_slices(map(folded, texts))])
+    def __init__(self, features: np.ndarray, languages: list[str]) -> None:
         spoken = np.array(languages, object)
         families = np.array([family_of(language) for language in languages], object)
         self.families = sorted(set(families))
@@ -136,17 +135,36 @@ def folded(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace")
 
 
-def learn_languages(labelled: DataFrame, texts_per_language: int = 1_000, longest_text: int = 20_000) -> LanguageModel | None:
+def learn_languages(labelled: DataFrame, texts_per_language: int = 1_000) -> LanguageModel | None:
     """A model of the languages in column ``lang`` of ``labelled``, or None without any text.
 
-    It learns from a random sample of about ``texts_per_language`` whole texts of each language,
-    none longer than ``longest_text`` characters.
+    It learns from a random sample of about ``texts_per_language`` whole texts of each language.
+    Their trigrams are counted where they lie, so texts may have any length.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= longest_text))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {row["lang"]: row["count"] for row in labelled.where("lang is not null").groupBy("lang").count().collect()}
     shares = {language: min(1.0, texts_per_language / count) for language, count in counts.items()}
-    sample = usable.select("text", "lang").sampleBy("lang", shares, seed=17).collect() if shares else []
-    return LanguageModel([row["text"] for row in sample], [row["lang"] for row in sample]) if sample else None
+    if not shares:
+        return None
+
+    def features(batch: pa.RecordBatch) -> Iterator[dict]:
+        first = 0
+        for part in text_slices(folded(text) for text in batch["text"].to_pylist()):
+            rows = trigram_features(part)
+            text, cells = np.nonzero(rows)
+            yield {
+                "lang": batch["lang"].slice(first, len(part)), "cells": as_lists(text, len(part), cells, np.int32),
+                "weights": as_lists(text, len(part), rows[text, cells], np.float32)}
+            first += len(part)
+
+    chosen = usable.select("text", "lang").sampleBy("lang", shares, seed=17)
+    sample = map_batches(chosen, features, "lang string, cells array<int>, weights array<float>").toArrow().combine_chunks()
+    if not len(sample):
+        return None
+    cells, weights = (sample[name].chunk(0) for name in ("cells", "weights"))
+    rows = np.zeros((len(sample), FEATURES), np.float32)
+    rows[np.repeat(np.arange(len(sample)), cells.value_lengths().to_numpy()), cells.flatten().to_numpy()] = weights.flatten().to_numpy()
+    return LanguageModel(rows, sample["lang"].to_pylist())
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:

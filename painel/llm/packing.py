@@ -60,7 +60,7 @@ class WordEncoder(dict[str, bytes]):
         if lower.isalpha() and "Σ" not in word and is_normalized("NFC", word):
             letters = lower.encode().decode("latin-1").translate(BYTE_LETTERS)
             ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(letters)])
-        elif word[-1] in ".,;:!?" and word[-2:-1].isalpha():
+        elif word[-1] in ".,;:!?" and word[-2:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]  # a mark after a letter is a word of its own
         else:
             ids = self._whole(word)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from painel.llm.batches import joined, map_batches, text_slices, with_fields
+from painel.llm.batches import as_lists, from_lists, joined, map_batches, text_slices, with_fields
 from painel.llm.languages import held_out
 from painel.sources.parquet import read_table
 
@@ -73,13 +73,8 @@ class QualityModel:
         self.sums[cells] += gradient - (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self.rate * weights
         self.squares[cells] = squares + gradient**2
 
-    def fit(self, texts: list[bytes], labels: list[int], turns: int = 4) -> np.ndarray:
-        """Final weights after ``turns`` passes in a fixed random order."""
-        rows = []
-        for part in text_slices(texts):
-            owner, cells, values = word_features(part)
-            cuts = np.searchsorted(owner, np.arange(1, len(part)))
-            rows += zip(np.split(cells, cuts), np.split(values, cuts))
+    def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], turns: int = 4) -> np.ndarray:
+        """Final weights after ``turns`` passes in a fixed random order over (n-grams, weights) of texts."""
         order = np.random.default_rng(5)
         for _ in range(turns):
             for row in order.permutation(len(rows)):
@@ -87,19 +82,33 @@ class QualityModel:
         return self.weights(slice(None)).astype(np.float32)
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, texts: int = 12_000, longest_text: int = 20_000) -> np.ndarray:
+def learn_quality(documents: DataFrame, labels: DataFrame, texts: int = 12_000) -> np.ndarray:
     """Weights learned from the ``text`` of ``documents`` and their ``quality`` (0 or 1) in ``labels``.
 
-    It learns from a random sample of about ``texts`` labels and their whole texts, none longer
-    than ``longest_text`` characters and one for each ``doc_id``. The labels are sampled first,
-    so they are few enough to broadcast and no other text moves. Without any labelled text all
-    weights are zero.
+    It learns from a random sample of about ``texts`` labels and their whole texts, one for each
+    ``doc_id``. The labels are sampled first, so they are few enough to broadcast, and texts are
+    turned into n-grams where they lie, so their length does not matter. Without any labelled
+    text all weights are zero.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     chosen = usable.sample(min(1.0, texts / max(1, usable.count())), seed=23)
-    known = documents.where(F.length("text") <= longest_text).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = known.dropDuplicates(["doc_id"]).collect()
-    return QualityModel().fit([row["text"].encode("utf-8", "replace") for row in sample], [row["quality"] for row in sample])
+    known = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+    def features(batch: pa.RecordBatch) -> Iterator[dict]:
+        first = 0
+        for part in text_slices(text.as_py() for text in batch["text"].cast(pa.binary())):
+            owner, cells, values = word_features(part)
+            lists = {"cells": as_lists(owner, len(part), cells, np.int32), "weights": as_lists(owner, len(part), values, np.float32)}
+            yield {name: batch[name].slice(first, len(part)) for name in ("doc_id", "quality")} | lists
+            first += len(part)
+
+    sample = map_batches(known.select("doc_id", F.col("quality").cast("int"), "text"), features,
+                         "doc_id long, quality int, cells array<int>, weights array<float>")
+    # Copies of a document are told apart only here, since texts are not to be shuffled.
+    found = {doc_id: (label, row) for table in sample.toArrow().to_batches() for doc_id, label, *row in zip(
+        table["doc_id"].to_pylist(), table["quality"].to_pylist(), *(from_lists(table[name]) for name in ("cells", "weights")))}
+    ordered = [found[doc_id] for doc_id in sorted(found)]
+    return QualityModel().fit([row for _, row in ordered], [label for label, _ in ordered])
 
 
 def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:

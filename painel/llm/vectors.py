@@ -20,18 +20,28 @@ from painel.sources.parquet import read_table
 CELLS = 64
 #: Queries searched for in one pass over all vectors, and exact vectors read at once.
 QUERIES_PER_PASS, READ_AT_ONCE = 4096, 32
-#: Larger components are refused, so that no inner product exceeds a long.
-LARGEST = float(1 << 16)
+#: Inner products of vectors whose sizes multiply to less stay exact in 64 bits.
+LONG_SAFE = float(1 << 62)
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Integer vectors as rows; a shorter vector is zero beyond its end."""
+    """Vectors of whole numbers as rows; a shorter vector is zero beyond its end."""
     lengths = column.value_lengths().to_numpy(zero_copy_only=False)
-    rows = np.zeros((len(column), max(width, lengths.max(initial=0))), np.int64)
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    rows = np.zeros((len(column), max(width, lengths.max(initial=0))))
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = np.floor(column.flatten().to_numpy(zero_copy_only=False) * 1024)
     return rows
 
 
+def exact_products(rows: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(which rows have an inner product that fits a long, those products), without rounding."""
+    if np.abs(rows).max(initial=0) * np.abs(query).max(initial=0) * (len(query) + 1) < LONG_SAFE:
+        return np.arange(len(rows)), rows.astype(np.int64) @ query.astype(np.int64)
+    whole = [int(number) for number in query]
+    products = [sum(int(a) * b for a, b in zip(row, whole)) for row in rows]
+    fits = [n for n, product in enumerate(products) if -(1 << 63) <= product < 1 << 63]
+    return np.array(fits, np.int64), np.array([products[n] for n in fits], np.int64)
+
+
 class Nearest:
     """The best (score, vector id) of each query so far."""
 
@@ -43,11 +53,14 @@ class Nearest:
         """Take in the vectors of one block."""
         queries = np.pad(self.queries, ((0, 0), (0, vectors.shape[1] - self.queries.shape[1])))
         low = vectors.min(axis=0)
-        step = (vectors.max(axis=0) - low) // CELLS + 1
-        cells = ((vectors - low) // step).astype(np.uint8)
+        step = (vectors.max(axis=0) - low) // CELLS + 1.0
+        cells = np.minimum((vectors - low) // step, CELLS).astype(np.uint8)
         middles = low + (cells + 0.5) * step
-        bounds = queries @ middles.T + np.abs(queries) @ (step / 2)[:, None]
-        bounds += 1e-9 * np.abs(bounds) + 1
+        largest = np.maximum(np.abs(low), np.abs(low + (CELLS + 1) * step))
+        with np.errstate(over="ignore", invalid="ignore"):
+            # Rounding errors grow with the sizes of the summands, not with that of their sum.
+            bounds = queries @ middles.T + np.abs(queries) @ (step / 2 + 1e-12 * largest)[:, None] + 1
+        bounds[np.isnan(bounds)] = np.inf
         for number, bound in enumerate(bounds):
             scores, found = self.best[number]
             order = np.flatnonzero(bound >= scores[-1]) if len(scores) == self.k else np.arange(len(ids))
@@ -56,8 +69,9 @@ class Nearest:
             while first < len(order) and (len(scores) < self.k or bound[order[first]] >= scores[-1]):
                 rows = order[first : first + count]
                 rows = rows[ids[rows] != self.ids[number]]
-                scores = np.concatenate([scores, vectors[rows] @ queries[number]])
-                found = np.concatenate([found, ids[rows]])
+                fits, products = exact_products(vectors[rows], queries[number])
+                scores = np.concatenate([scores, products])
+                found = np.concatenate([found, ids[rows[fits]]])
                 best = np.lexsort([found, -scores])[: self.k]
                 scores, found = scores[best], found[best]
                 first, count = first + count, count * 2
@@ -69,8 +83,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
 
     Both tables have ``vec_id`` and ``embedding``; every component x counts as floor(1024 x).
     The score is the inner product; equal scores rank by ``vec_id``. A vector is never found by
-    a query of the same id. Vectors without id, and those that are NULL, hold a NULL or
-    non-finite component or one beyond 65536 in size, take no part. An empty table, or one
+    a query of the same id. Vectors without id, and those that are NULL or hold a NULL or
+    non-finite component, take no part; neither do pairs whose score does not fit a long. An empty table, or one
     without other vectors, gives no rows. Vectors of repeated rows are found repeatedly, while
     repeated queries count once.
 
@@ -105,9 +119,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
 
 
 def _whole(vectors: DataFrame) -> DataFrame:
-    sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x) <= LARGEST, F.lit(False)))
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
-    return vectors.where(F.col("vec_id").isNotNull() & sound).select("vec_id", scaled.alias("embedding"))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) * 1024 < float("inf"), F.lit(False)))
+    return vectors.where(F.col("vec_id").isNotNull() & finite).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
 
 
 def most_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
