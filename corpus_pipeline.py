@@ -11,8 +11,8 @@ from painel.llm.decontamination import benchmark_hits
 from painel.llm.languages import UNDETERMINED, identify_languages, learn_languages
 from painel.llm.packing import pack, token_pieces
 from painel.llm.simhash import near_duplicates
-from painel.llm.surrogates import replace_entities
-from painel.session import fresh_dir
+from painel.llm.surrogates import replace_entities, secret_key
+from painel.session import fresh_dir, remove_folder
 from painel.sources.parquet import read_table
 
 
@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 def replace_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and credentials in their text."""
-    replaced = replace_entities(_whole(documents), key=os.environ.get("SURROGATE_KEY", "painel"))
+    replaced = replace_entities(_whole(documents), key=secret_key())
     return replaced.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
 
@@ -67,10 +67,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages in turn over the stored documents, each written before the next one reads it."""
-    current = read_table(spark, data_dir, "documents")
+    """All stages in turn over the stored documents, each written before the next one reads it.
+
+    Only the last stage's files stay; the others are removed once the next stage is written.
+    """
+    current, last = read_table(spark, data_dir, "documents"), None
     for number, (_, stage) in enumerate(STAGES, 1):
         path = fresh_dir(spark, f"corpus-stage-{number}")
         stage(spark, current, data_dir).write.parquet(path)
         current = spark.read.parquet(path)
+        if last:
+            remove_folder(spark, last)
+        last = path
     return current

@@ -8,6 +8,8 @@ a surrogate keeps the original's script, letter case, length and punctuation.
 
 from __future__ import annotations
 
+import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +38,8 @@ ANY_ENTITY = rf"(?<![\w\p{{L}}.%+-])(?:{'|'.join(PATTERNS.values())})"
 HINT = rf"[@0-9]|A[KS]IA|{SECRET_LABEL}|[MHFSDГ]\p{{L}}{{1,7}}\.? \p{{Lu}}"
 #: The first part of a secret or a name, which is kept.
 LABEL = rf"^(?:\w+\s{{0,3}}[=:]\s{{0,3}}[\"']?|(?:{TITLES})\.? )"
+#: A capitalised word, as names are made of.
+NAME_WORD = r"(?<![\w\p{L}])\p{Lu}[\p{Ll}'-]+(?!\p{L})"
 
 #: Letters stay vowels or consonants of their script, which keeps surrogate names readable.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
@@ -121,8 +125,8 @@ def surrogate(entity: Column, key: str) -> Column:
 
     E-mail addresses keep their top-level domain, and the rest of the domain is replaced alike
     for all its addresses. Telephone numbers keep the country code, access keys their prefix,
-    and card numbers a right check digit. Names keep their last letter, which often tells the
-    gender.
+    and card numbers a right check digit. Names are replaced word by word, so that a surname
+    alone agrees with the full name.
     """
     kind = kind_of(entity)
     domain = F.regexp_extract(entity, r"@(.*)\.", 1)
@@ -133,7 +137,7 @@ def surrogate(entity: Column, key: str) -> Column:
         .otherwise("")
     )
     tail = F.when(kind == "email", F.concat(F.lit("@"), domain, F.lit("."), F.substring_index(entity, ".", -1))).when(
-        kind.isin("card", "name"), F.substr(entity, F.length(entity), F.lit(1))).otherwise("")
+        kind == "card", F.substr(entity, F.length(entity), F.lit(1))).otherwise("")
 
     def mended(parts: Column) -> Column:
         body = F.substr(entity, F.length(parts.head) + 1, F.length(entity) - F.length(parts.head) - F.length(parts.tail))
@@ -144,22 +148,49 @@ def surrogate(entity: Column, key: str) -> Column:
             F.when(parts.kind == "ip", _octets(entity, key))
             .when(parts.kind == "email", address)
             .when(parts.kind == "card", _valid_card(F.concat(moved, parts.tail)))
+            .when(parts.kind == "name", F.concat(parts.head, F.array_join(F.transform(F.split(body, " "), lambda word: name_word(word, key)), " ")))
             .otherwise(F.concat(moved, parts.tail))
         )
 
     return _once(F.struct(kind.alias("kind"), head.alias("head"), tail.alias("tail")), mended)
 
 
+def name_word(word: Column, key: str) -> Column:
+    """The surrogate of one word of a name; it keeps the last letter, which often tells the gender."""
+    body = F.substr(word, F.lit(1), F.length(word) - 1)
+    return F.concat(_both_ways(body, F.lit(f"{key}/name"), F.lit(False)), F.substr(word, F.length(word), F.lit(1)))
+
+
+def _named_again(text: Column, names: Column, key: str) -> Column:
+    """``text`` with surrogates for those of its words that are ``names``."""
+    words, between = F.regexp_extract_all(text, F.lit(NAME_WORD), F.lit(0)), F.split(text, NAME_WORD, -1)
+    mended = F.zip_with(between, words, lambda gap, word: F.concat(
+        gap, F.when(F.array_contains(names, word), name_word(word, key)).otherwise(F.coalesce(word, F.lit("")))))
+    return F.when(F.size(names) > 0, F.array_join(mended, "")).otherwise(text)
+
+
+def secret_key() -> str:
+    """The key in ``SURROGATE_KEY``, which makes the surrogates of several runs agree and can undo
+    them; without it a new key that nobody knows."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with surrogates in ``text``, and column ``n_replaced`` with their number.
 
+    The words of a name found after a title are also replaced where the same text has them
+    without one; these are not counted.
+
     A NULL text stays NULL with 0 replacements, and a text without entities stays as it is.
     Repeated rows are treated alike; an existing ``n_replaced`` column is replaced.
     """
     found = documents.withColumn("n_replaced", entities_in(F.col("text")))
+    named = F.filter("n_replaced", lambda entity: kind_of(entity) == "name")
+    names = F.flatten(F.transform(named, lambda entity: F.split(F.regexp_replace(entity, LABEL, ""), " ")))
     between = F.split("text", ANY_ENTITY, -1)
-    mended = F.array_join(F.zip_with(between, "n_replaced", lambda text, entity: F.concat(
-        text, F.coalesce(surrogate(entity, key), F.lit("")))), "")
+    mended = _once(F.filter(names, lambda word: F.length(word) > 2), lambda names: F.array_join(F.zip_with(
+        between, "n_replaced", lambda text, entity: F.concat(
+            _named_again(text, names, key), F.coalesce(surrogate(entity, key), F.lit("")))), ""))
     count = F.coalesce(F.size("n_replaced"), F.lit(0))
     return found.withColumns({
         "text": F.when(F.size("n_replaced") > 0, mended).otherwise(F.col("text")),
@@ -188,6 +219,6 @@ def surrogate_clashes(documents: DataFrame, key: str) -> DataFrame:
     return pairs.distinct().groupBy("kind", "surrogate").count().where("count > 1").drop("count")
 
 
-def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "painel") -> DataFrame:
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored document's text with surrogates for its personal data."""
-    return replace_entities(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return replace_entities(read_table(spark, data_dir, "documents").select("doc_id", "text"), secret_key())
