@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from painel.session import durable
 from painel.functions.numbers import round_even
 
 # A variable counts as constant when its population standard deviation is at most this
@@ -188,17 +187,23 @@ def value_counts(df: DataFrame, value: str, count_name: str) -> DataFrame:
     return df.groupBy(value).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def _bucket(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises, one for about every 0.1 % of its size; NaN comes last."""
+    number = value.cast("double")
+    place = F.floor(F.signum(number) * F.log1p(F.abs(number) * 1e6) * 1_000)
+    return F.when(F.isnan(number), F.lit((1 << 63) - 1)).when(F.abs(number) >= 1e300, F.signum(number).cast("long") * (1 << 62)).otherwise(place)
+
+
 def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: list[float],
                       names: list[str]) -> DataFrame:
     """Exact percentiles of the non-NULL ``value`` per ``by`` group (NULL keys form a group),
     interpolated linearly between the two nearest ranks as Spark's ``percentile`` does, so
     the median of an even count is the mean of the two middle values.
 
-    No group is gathered into one task. Rows are counted per (group, value); the counts are
-    range-partitioned by (group, value) and totalled per partition and group; prefix sums of
-    those totals (a few rows per group) tell which partition holds each target rank, and only
-    the rows of those partitions are numbered to pick the values. Returns one row per group
-    with ``n`` and one column per name.
+    No group is gathered into one task and no table is sorted. Rows are first counted per group
+    and narrow bucket of values; prefix sums of these counts tell which buckets hold the target
+    ranks, and only the values in those are put in order. Returns one row per group with ``n``
+    and one column per name.
     """
     if len(percentages) != len(names) or not percentages:
         raise ValueError("give one output name per percentage")
@@ -209,16 +214,11 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: lis
         # The whole table is one group.
         df, by = df.withColumn("_all", F.lit(0)), ["_all"]
     keys = [quoted(c) for c in by]
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*[k.alias(c) for k, c in zip(keys, by)], F.col(value).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
     group = [F.col(c) for c in by]
-    # Written once, so that the totals and the numbering see the same partitions.
-    ranged = durable(counts.orderBy(*group, F.col("_v")).withColumn("_part", F.spark_partition_id()))
-    totals = ranged.groupBy("_part", *by).agg(F.sum("_c").alias("_pt"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.where(F.col(value).isNotNull()).select(
+        *[k.alias(c) for k, c in zip(keys, by)], F.col(value).alias("_v"), _bucket(F.col(value)).alias("_b"))
+    totals = rows.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_pt"))
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.withColumn("_ps", F.coalesce(F.sum("_pt").over(before), F.lit(0))).withColumn(
         "_n", F.sum("_pt").over(Window.partitionBy(*group))
     )
@@ -230,18 +230,19 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: lis
     def in_range(rank: Column, start: Column, size: Column) -> Column:
         return (start <= rank) & (rank < start + size)
 
-    # The partitions of each group that hold a target rank: at most two per percentile.
+    # The buckets of each group that hold a target rank: at most two per percentile.
     holding = None
     for i, p in enumerate(percentages):
         _, lo, hi = rank_bounds(i, p)
         cond = in_range(lo, F.col("_ps"), F.col("_pt")) | in_range(hi, F.col("_ps"), F.col("_pt"))
         holding = cond if holding is None else holding | cond
     targets = starts.where(holding).select(
-        F.col("_part").alias("_tpart"), *[F.col(c).alias(f"_tk{i}") for i, c in enumerate(by)], "_ps", "_n"
+        F.col("_b").alias("_tb"), *[F.col(c).alias(f"_tk{i}") for i, c in enumerate(by)], "_ps", "_n"
     )
-    cond = [F.col("_part") == F.col("_tpart")] + [F.col(c).eqNullSafe(F.col(f"_tk{i}")) for i, c in enumerate(by)]
-    near = ranged.join(targets, cond, "inner").drop("_tpart", *[f"_tk{i}" for i in range(len(by))])
-    within = Window.partitionBy("_part", *group).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    cond = [F.col("_b") == F.col("_tb")] + [F.col(c).eqNullSafe(F.col(f"_tk{i}")) for i, c in enumerate(by)]
+    counts = rows.groupBy(*by, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    near = counts.join(targets, cond, "inner").drop("_tb", *[f"_tk{i}" for i in range(len(by))])
+    within = Window.partitionBy("_b", *group).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     numbered = near.withColumn("_start", F.col("_ps") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
 
     aggs = []

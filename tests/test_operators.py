@@ -143,3 +143,16 @@ def test_pair_correlations_match_plain_sums(spark, monkeypatch, block):
                 expected[a, b] = (len(shared), None if constant else pytest.approx(statistics.correlation(x, y), abs=1e-8))
     assert {(row["a"], row["b"]): (row["shared"], row["r"]) for row in found} == expected and len(found) == len(expected)
     assert any(r is None for _, r in expected.values())
+
+
+def test_percentiles_of_extreme_values(spark):
+    """Values of all sizes and signs, infinities and NaN, which Spark puts last."""
+    from painel.operators.aggregates import exact_percentiles
+
+    rng = random.Random(9)
+    values = [sign * rng.random() * 10.0**rng.randint(-320, 308) for sign in (-1, 1) for _ in range(400)]
+    values += [0.0, -0.0, float("inf"), float("-inf"), float("nan"), 1e-9, 1e-9, 5e-324]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    cuts = [n / 40 for n in range(1, 40)]
+    found = exact_percentiles(df, "v", [], cuts, [f"p{n}" for n in range(39)]).first()
+    assert list(found)[1:] == df.agg(F.percentile("v", F.lit(cuts))).first()[0]
