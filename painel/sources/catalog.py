@@ -47,10 +47,17 @@ def table_exists(spark: SparkSession, name: str) -> bool:
         return True
     location = _last_location(spark, name)
     if location:
-        spark.catalog.createTable(name, path=location, source="parquet")
+        _register(spark, name, location)
     return location is not None
 
 
+def _register(spark: SparkSession, name: str, location: str) -> None:
+    """A catalog entry for the rows in ``location``, with their own schema and partitions."""
+    spark.catalog.createTable(name, path=location, source="parquet")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder with the versions of stored table ``name``, in that of the current database."""
     return spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri.rstrip("/") + "/" + check_name(name)
@@ -74,8 +81,12 @@ def _last_location(spark: SparkSession, name: str) -> str | None:
     return spark.read.parquet(f"{folder}/{last}").first()[0] if last.endswith("-shared") else f"{folder}/{last}"
 
 
-def _move_to(spark: SparkSession, name: str, location: str, schema: StructType) -> DataFrame:
+def _move_to(spark: SparkSession, name: str, location: str, schema: StructType, partitioned: bool = False) -> DataFrame:
     """Let the catalog entry ``name`` show the rows in ``location``."""
+    if partitioned:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
+        _register(spark, name, location)
+        return spark.table(name)
     columns = [(field.name, field.dataType) for field in schema]
     if spark.catalog.tableExists(name) and columns == [(field.name, field.dataType) for field in spark.table(name).schema]:
         spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
@@ -86,13 +97,15 @@ def _move_to(spark: SparkSession, name: str, location: str, schema: StructType)
     return spark.table(name)
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
+def replace_table(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Replace the rows and the schema of stored table ``name`` with ``df``, which may read
-    ``name`` itself; returns the stored table. One writer at a time is assumed."""
+    ``name`` itself; returns the stored table. One writer at a time is assumed. With
+    ``partition_by`` each value of that column has a folder of its own, and the table stays
+    partitioned as long as it is replaced so."""
     spark = df.sparkSession
     location = _new_version(spark, name)
-    df.write.parquet(location)
-    stored = _move_to(spark, name, location, df.schema)
+    df.write.partitionBy(*[partition_by] if partition_by else []).parquet(location)
+    stored = _move_to(spark, name, location, df.schema, partition_by is not None)
     written = _WRITTEN.setdefault(table_location(spark, name), [])
     written.append(location)
     while len(written) > 2:

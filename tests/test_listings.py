@@ -11,10 +11,12 @@ from painel.functions.numbers import to_number
 from painel.operators.geo import density_grid, kernel_weights
 from painel.operators.shaping import MissingColumn, impute_median, resolve_column, resolve_roles, scale_range
 from painel.plans import listings
+from painel.sources.catalog import table_exists
 from tests.oracle import assert_matches_sql
 
 CASES = [
     (listings.harmonize_listings, listings.HARMONIZE_LISTINGS_SQL),
+    (listings.listing_map_tiles, listings.LISTING_MAP_TILES_SQL),
     (listings.city_centroids, listings.CITY_CENTROIDS_SQL),
     (listings.listing_map_layers, listings.LISTING_MAP_LAYERS_SQL),
     (listings.listing_density_grid, listings.LISTING_DENSITY_GRID_SQL),
@@ -35,6 +37,16 @@ def test_job_matches_sql(spark, request, folder, job, sql):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
+def test_a_map_reads_one_zoom_level_alone(spark, sf001):
+    tiles = listings.listing_map_tiles(spark, sf001)
+    assert {row[0] for row in tiles.groupBy("city", "zoom").agg(F.sum("listings").alias("n")).groupBy("city").agg(F.count_distinct("n")).select("count(DISTINCT n)").collect()} == {1}
+    near = spark.table("listing_map_tiles").where("zoom = 3 AND tile_x BETWEEN 2 AND 4")
+    assert "PartitionFilters: [isnotnull(zoom" in near._jdf.queryExecution().executedPlan().toString()
+    assert near.count() == tiles.where("zoom = 3 AND tile_x BETWEEN 2 AND 4").count()
+    spark.sql("DROP TABLE listing_map_tiles")
+    assert table_exists(spark, "listing_map_tiles") and spark.table("listing_map_tiles").count() == tiles.count()
+
+
 def test_candidate_order_outranks_column_order():
     roles = listings.ROLE_CANDIDATES
     assert resolve_column(["calculated_count", "latitude", "longitude"], roles["lat"]) == "latitude"
