Exact percentiles read their table once (listing_map_layers)

Symptom: listing_map_layers scanned both listing tables twice just to find each city's median cost, and the second scan parsed every price text several times.
Evidence: on 2.7 million listings it read 21,352,055 rows, wrote 1.18 MB of shuffle and took 849 CPU seconds per GB; the plan had an "is not null" test on the value's bucket pushed down to the scan, with the price parsing repeated inside it.
Fix: equal values are counted once per group; both the bucket totals and the ranks inside the buckets come from those counts, through one shared exchange. Where the caller vouches for few groups, the few buckets that hold a target rank are broadcast, so the counts are not shuffled again.
Effect: at 1 GB of input CPU 632 -> 370 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.38 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2834 -> 1436 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 23.06 -> 20.71 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 652 -> 384 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.38 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -91,10 +91,12 @@ def presence_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def summary(df: DataFrame, value: str, digits: int = 2, count_name: str = "rows", names=None, by=None) -> DataFrame:
+def summary(df: DataFrame, value: str, digits: int = 2, count_name: str = "rows", names=None, by=None,
+            few_groups: bool = False) -> DataFrame:
     """Row count plus mean, exact median, minimum and maximum of the non-NULL values, each
     rounded half to even at ``digits`` places; NULL when no value is present. The median is
-    computed by :func:`exact_percentiles`, so no group is gathered into one task."""
+    computed by :func:`exact_percentiles`, so no group is gathered into one task. ``few_groups``
+    is as there."""
     names = names or {"mean": "mean", "median": "median", "min": "min", "max": "max"}
     by = list(by or [])
     c = F.col(value)
@@ -106,9 +108,10 @@ def summary(df: DataFrame, value: str, digits: int = 2, count_name: str = "rows"
     )
     if not by:
         main = main.withColumn("_all", F.col(count_name) * 0)
-    medians = exact_percentiles(base, value, keys, [0.5], ["_median"]).drop("n")
+    few_groups = few_groups or not by
+    medians = exact_percentiles(base, value, keys, [0.5], ["_median"], few_groups).drop("n")
     renamed = medians.select(*[F.col(k).alias(f"_mk{i}") for i, k in enumerate(keys)], "_median")
-    if not by:
+    if few_groups:
         renamed = F.broadcast(renamed)
     cond = [F.col(k).eqNullSafe(F.col(f"_mk{i}")) for i, k in enumerate(keys)]
     joined = main.join(renamed, cond, "left")
@@ -195,15 +198,18 @@ def _bucket(value: Column) -> Column:
 
 
 def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: list[float],
-                      names: list[str]) -> DataFrame:
+                      names: list[str], few_groups: bool = False) -> DataFrame:
     """Exact percentiles of the non-NULL ``value`` per ``by`` group (NULL keys form a group),
     interpolated linearly between the two nearest ranks as Spark's ``percentile`` does, so
     the median of an even count is the mean of the two middle values.
 
-    No group is gathered into one task and no table is sorted. Rows are first counted per group
-    and narrow bucket of values; prefix sums of these counts tell which buckets hold the target
-    ranks, and only the values in those are put in order. Returns one row per group with ``n``
-    and one column per name.
+    No group is gathered into one task and no table is sorted. Equal values of a group are counted
+    once, and these counts are added up by narrow buckets of values; prefix sums of the buckets tell
+    which of them hold the target ranks, and only the values in those are put in order. Returns one
+    row per group with ``n`` and one column per name.
+
+    With ``few_groups`` the caller vouches that the number of groups is bounded. The target buckets,
+    at most two per group and percentage, are then broadcast, and the counts are not shuffled again.
     """
     if len(percentages) != len(names) or not percentages:
         raise ValueError("give one output name per percentage")
@@ -215,9 +221,9 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: lis
         df, by = df.withColumn("_all", F.lit(0)), ["_all"]
     keys = [quoted(c) for c in by]
     group = [F.col(c) for c in by]
-    rows = df.where(F.col(value).isNotNull()).select(
-        *[k.alias(c) for k, c in zip(keys, by)], F.col(value).alias("_v"), _bucket(F.col(value)).alias("_b"))
-    totals = rows.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_pt"))
+    rows = df.where(F.col(value).isNotNull()).select(*[k.alias(c) for k, c in zip(keys, by)], F.col(value).alias("_v"))
+    counts = rows.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _bucket(F.col("_v")))
+    totals = counts.groupBy(*by, "_b").agg(F.sum("_c").alias("_pt"))
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.withColumn("_ps", F.coalesce(F.sum("_pt").over(before), F.lit(0))).withColumn(
         "_n", F.sum("_pt").over(Window.partitionBy(*group))
@@ -239,8 +245,11 @@ def exact_percentiles(df: DataFrame, value: str, by: list[str], percentages: lis
     targets = starts.where(holding).select(
         F.col("_b").alias("_tb"), *[F.col(c).alias(f"_tk{i}") for i, c in enumerate(by)], "_ps", "_n"
     )
-    cond = [F.col("_b") == F.col("_tb")] + [F.col(c).eqNullSafe(F.col(f"_tk{i}")) for i, c in enumerate(by)]
-    counts = rows.groupBy(*by, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # No bucket is NULL, but a plain comparison would have Spark test that on every row it reads, and
+    # then count the values anew for this join.
+    cond = [F.col("_b").eqNullSafe(F.col("_tb"))] + [F.col(c).eqNullSafe(F.col(f"_tk{i}")) for i, c in enumerate(by)]
+    if few_groups or whole:
+        targets = F.broadcast(targets)
     near = counts.join(targets, cond, "inner").drop("_tb", *[f"_tk{i}" for i in range(len(by))])
     within = Window.partitionBy("_b", *group).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     numbered = near.withColumn("_start", F.col("_ps") + F.coalesce(F.sum("_c").over(within), F.lit(0)))

@@ -156,3 +156,24 @@ def test_percentiles_of_extreme_values(spark):
     cuts = [n / 40 for n in range(1, 40)]
     found = exact_percentiles(df, "v", [], cuts, [f"p{n}" for n in range(39)]).first()
     assert list(found)[1:] == df.agg(F.percentile("v", F.lit(cuts))).first()[0]
+
+
+@pytest.mark.parametrize("few_groups", [False, True])
+def test_percentiles_read_their_table_once(spark, scratch_dir, few_groups):
+    """Values parsed from text, with NULL groups, NULL values, repeated rows and a group without values."""
+    from painel.functions.numbers import to_number
+    from painel.operators.aggregates import exact_percentiles
+
+    rows = [(None if n % 5 == 0 else f"g{n % 3}", None if n % 7 == 0 else str(n % 40)) for n in range(500)] + [("none", None), ("none", "")]
+    spark.createDataFrame(rows, "g string, t string").write.parquet(f"{scratch_dir}/texts")
+    df = spark.read.parquet(f"{scratch_dir}/texts").select("g", to_number("t").alias("v"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = exact_percentiles(df, "v", ["g"], [0.5], ["m"], few_groups)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = {row["g"]: (row["n"], row["m"]) for row in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+    want = df.where("v is not null").groupBy("g").agg(F.count("v").alias("n"), F.median("v").alias("m")).collect()
+    assert got == {row["g"]: (row["n"], row["m"]) for row in want} and None in got and "none" not in got
