Rate history computes its arrivals once (rate_monthly_history)

Symptom: rate_monthly_history shuffled 13 times the size of its input and computed the same arrivals anew for every step that used them.
Evidence: on 0.008 GB of rates (430,000 observations and edits) it wrote 107 MB of shuffle, read 2,145,315 rows and took 5,210 CPU seconds per GB; the plan had 17 exchanges and 3 sort-merge joins.
Fix: running values are taken within each hour of arrivals first. One pass over the hours' totals then gives what came before an hour and when the next change follows, and one join brings both back. Both sides of that join share one shuffle.
Effect: at 1 GB of input CPU 404 -> 233 s, shuffle 1.38 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.14 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 1416 -> 581 s, shuffle 7.82 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 0.81 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 940 -> 1007 MB; with hot keys, at 1 GB of input CPU 389 -> 221 s, shuffle 1.38 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 310 -> 243 MB.

@@ -47,31 +47,46 @@ def monthly_history(points: DataFrame, edits: DataFrame) -> DataFrame:
     and over the hours' totals, never over all arrivals of a month in one task.
     """
     month, hour = ["series", "month"], ["series", "month", "hour"]
-    events = arrivals(points, edits).withColumn("hour", F.date_trunc("hour", "moment"))
     within = Window.partitionBy(*hour).orderBy("moment")
-    earlier_hours = Window.partitionBy(*month).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    until_now = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until_last = within.rowsBetween(Window.unboundedPreceding, -1)
     sums = ["total", "values", "rows"]
-    hours = events.groupBy(*hour).agg(
-        *(F.sum(name).alias(name) for name in sums), F.max_by("edit", F.when(F.col("edit").isNotNull(), F.col("moment"))).alias("edit"))
-    before = hours.select(
-        *hour, *(F.sum(name).over(earlier_hours).alias(f"{name}_before") for name in sums),
-        F.last("edit", ignorenulls=True).over(earlier_hours).alias("edit_before"))
+    # Observations without a moment count from the start, in an hour before all others, and have no state of their own.
+    started = F.coalesce(F.date_trunc("hour", "moment"), F.expr("timestamp'0001-01-01'"))
+    events = arrivals(points, edits).withColumn("hour", started).select(
+        "*", *(F.sum(name).over(within).alias(f"{name}_here") for name in sums),
+        F.last("edit", ignorenulls=True).over(until_now).alias("edit_here"),
+        F.last("edit", ignorenulls=True).over(until_last).alias("former_edit_here"))
+
+    # The rows of an hour already lie together, so these totals need no further shuffle. spoiled_at is
+    # the same for a whole series; as a key it keeps the columns read here and below alike, so that
+    # both share one shuffle.
+    edited_at = F.when(F.col("edit").isNotNull(), F.col("moment"))
+    hours = events.groupBy(*hour, "spoiled_at").agg(
+        *(F.sum(name).alias(name) for name in sums), F.max_by("edit", edited_at).alias("edit"),
+        F.min(F.when(F.col("rows") > 0, F.col("moment"))).alias("first_arrival"),
+        F.min_by("edit", edited_at).alias("first_edit"), F.min(edited_at).alias("first_edit_at"),
+        F.min(F.when(F.col("edit") != F.col("former_edit_here"), F.col("moment"))).alias("other_edit_at"))
+    earlier_hours = Window.partitionBy(*month).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    later_hours = Window.partitionBy(*month).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    # An edit that repeats the value of the one before it changes nothing, nor does one of a month without rows.
+    first_new_edit = F.when(F.col("first_edit").eqNullSafe(F.col("edit_before")), F.col("other_edit_at")).otherwise(F.col("first_edit_at"))
+    first_change = F.least("first_arrival", F.when(F.col("rows_before") > 0, first_new_edit))
+    around = hours.select(
+        "*", *(F.sum(name).over(earlier_hours).alias(f"{name}_before") for name in sums),
+        F.last("edit", ignorenulls=True).over(earlier_hours).alias("edit_before"),
+    ).withColumn("first_change", first_change).select(
+        *hour, *(f"{name}_before" for name in sums), "edit_before",
+        F.last("first_change", ignorenulls=True).over(later_hours).alias("next_change"))
 
     def so_far(name: str):
-        here, past = F.sum(name).over(within), F.col(f"{name}_before")
+        here, past = F.col(f"{name}_here"), F.col(f"{name}_before")
         return F.coalesce(here + past, here, past)
 
-    until_now = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    until_last = within.rowsBetween(Window.unboundedPreceding, -1)
-    states = events.join(before, hour).select(
-        *hour, "moment", "spoiled_at", F.col("rows").alias("arrived"), *(so_far(name).alias(name) for name in sums),
-        F.coalesce(F.last("edit", ignorenulls=True).over(until_now), "edit_before").alias("edit"),
-        F.coalesce(F.last("edit", ignorenulls=True).over(until_last), "edit_before").alias("former_edit"))
-    # An edit that repeats the value of the one before it changes nothing.
-    changes = states.where("rows > 0 and (arrived > 0 or not edit <=> former_edit)")
-    next_hour = changes.groupBy(*hour).agg(F.min("moment").alias("first")).select(
-        *hour, F.lead("first").over(Window.partitionBy(*month).orderBy("hour")).alias("next_change"))
-    return changes.join(next_hour, hour).select(
+    states = events.join(around, hour).select(
+        *hour, "moment", "spoiled_at", "next_change", F.col("rows").alias("arrived"), *(so_far(name).alias(name) for name in sums),
+        F.coalesce("edit_here", "edit_before").alias("edit"), F.coalesce("former_edit_here", "edit_before").alias("former_edit"))
+    return states.where("moment is not null and rows > 0 and (arrived > 0 or not edit <=> former_edit)").select(
         "series", F.nullif("month", F.lit("")).alias("mes"), F.col("moment").alias("known_from"),
         F.coalesce(F.lead("moment").over(within), "next_change", "spoiled_at").alias("known_to"),
         F.coalesce("edit", F.try_divide("total", "values")).alias("valor"),

@@ -60,6 +60,43 @@ def test_history_without_rows(spark):
     assert rate_history.monthly_history(points, edits.limit(0)).where("edited").count() == 0
 
 
+def test_history_of_random_arrivals(spark):
+    """Made-up arrivals at few moments of several hours, with edits that often repeat the value before."""
+    rng = np.random.default_rng(3)
+    when = lambda: at(int(rng.integers(0, 20)) / 4)
+    names = [f"s{n}" for n in range(60)]
+    points = [(name, "1/3/2020", float(rng.integers(0, 9)), when()) for name in names for _ in range(rng.integers(1, 5))]
+    edits = [(n, name, "2020-03", str(rng.integers(1, 3)), when()) for n, name in enumerate(names * 4)]
+    want = []
+    for name in names:
+        states = []
+        for now in sorted({row[-1] for row in points + edits if name in row}):
+            values = [row[2] for row in points if row[0] == name and row[-1] <= now]
+            edit = max((row[-1], row[0], float(row[3])) for row in [*edits, (-1, name, "", "nan", at(-1))] if row[1] == name and row[-1] <= now)[-1]
+            state = (edit if edit > 0 else sum(values) / len(values) if values else 0, len(values), edit > 0)
+            if values and (not states or states[-1][1] != state):
+                states.append((now, state))
+        want += [(name, start, end, *state) for (start, state), end in zip(states, [now for now, _ in states[1:]] + [None])]
+    found = rate_history.monthly_history(spark.createDataFrame(points, POINTS), spark.createDataFrame(edits, EDITS)).collect()
+    assert sorted((r.series, r.known_from, r.known_to, r.valor, r.n_obs, r.edited) for r in found) == sorted(want, key=lambda row: row[:2])
+
+
+def test_observations_without_a_moment_count_from_the_start(spark):
+    rows = [("a", "1/3/2020", 1.0, None), ("a", "1/3/2020", 3.0, at(1)), (None, "1/3/2020", 3.0, at(1)), ("b", "1/3/2020", 1.0, None)]
+    found = rate_history.monthly_history(spark.createDataFrame(rows, POINTS), spark.createDataFrame([], EDITS)).collect()
+    assert [tuple(r) for r in found] == [("a", "2020-03", at(1), None, 2.0, 2, False)]
+
+
+def test_history_shuffles_its_arrivals_once_for_both_uses(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = rate_history.rate_monthly_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # The observations are read for their values and for invalid dates, the edits once.
+    assert plan.count("ReusedExchange") == 1 and plan.count("FileScan") == 5
+
+
 def test_forecasts_are_no_worse_than_the_last_value(spark, sf01):
     monthly = rates.monthly_means(rate_history.all_points(spark, sf01))[0].where("mes is not null and valor is not null").toPandas()
     found = rate_models.rate_forecasts(spark, sf01).toPandas()
